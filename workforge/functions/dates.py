@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from workforge.functions.text import col_
 
-ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-QUARTER_LABEL = r"^[0-9]{4}-[Qq][1-4]$"
+ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+QUARTER_LABEL = r"^[0-9]{4}-[Qq][1-4]\z"
 
 
 def iso_date(c: str | Column) -> Column:

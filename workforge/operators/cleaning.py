@@ -116,7 +116,7 @@ def clean_candidates(landed: DataFrame) -> DataFrame:
 def survey_score(score_text, category) -> F.Column:
     """Whole-number score in range for its category, else NULL."""
     t = F.trim(score_text)
-    n = F.when(t.rlike(r"^[0-9]+$"), t.try_cast("int"))
+    n = F.when(t.rlike(r"^[0-9]+\z"), t.try_cast("int"))
     enps = category == F.lit(ENPS_CATEGORY)
     ok = F.when(enps, n.between(0, 10)).otherwise(n.between(1, 5))
     return F.when(ok, n)

@@ -5,15 +5,17 @@ The kept row has the greatest ``dw_load_date``, then the greatest
 to right as text, NULL lowest). Keys are trimmed; NULL or blank keys are
 dropped; keys equal ignoring case are one key.
 
-This is written as a grouped ``max`` of a struct instead of a
-``row_number`` window: the aggregate runs partially on the map side, so a
-key holding a large share of all rows (repeated lines, a hot id) is
-collapsed before the shuffle instead of landing whole in one task.
+The kept row is picked with ``row_number() = 1`` over the key. Spark plans
+this with a partial ``WindowGroupLimit`` before the shuffle, so each map
+task forwards at most one row per key: a key holding a large share of all
+rows (repeated lines, a hot id) is reduced before the exchange instead of
+landing whole in one task. The report variant, which also counts copies,
+uses a grouped ``max`` of a struct, which is likewise partially aggregated.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from workforge.functions.text import match_key
@@ -22,6 +24,21 @@ from workforge.sources.schemas import Feed
 
 def latest_rows(landed: DataFrame, feed: Feed, with_copies: bool = False) -> DataFrame:
     """One row per key: the kept landed row, with ``record_key`` (trimmed key)."""
+    if with_copies:
+        return _latest_rows_counted(landed, feed)
+    key = F.trim(F.col(feed.key))
+    order = ["dw_load_date", "dw_source_file", *feed.columns]
+    w = Window.partitionBy("_k").orderBy(*[F.col(c).desc_nulls_last() for c in order])
+    return (
+        landed.where(key.isNotNull() & (key != ""))
+        .withColumn("_k", match_key(feed.key))
+        .withColumn("_rn", F.row_number().over(w))
+        .where(F.col("_rn") == 1)
+        .select(*feed.columns, "dw_load_date", "dw_source_file", key.alias("record_key"))
+    )
+
+
+def _latest_rows_counted(landed: DataFrame, feed: Feed, with_copies: bool = True) -> DataFrame:
     key = F.trim(F.col(feed.key))
     order = ["dw_load_date", "dw_source_file", *feed.columns]
     grouped = (

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from workforge.operators.dedup import latest_rows_report
-from workforge.plans import reports
+from workforge.plans import kpis, measures, reports
 from workforge.plans.warehouse import GOLD_TABLES, SILVER_TABLES, Warehouse, open_warehouse
 from workforge.sources.schemas import FEEDS
 
@@ -48,7 +48,7 @@ def _silver(name: str):
 
 
 def _report(name: str):
-    fn = reports.REPORTS.get(name) or getattr(reports, name)
+    fn = reports.REPORTS.get(name) or getattr(reports, name, None) or measures.MEASURES.get(name) or kpis.KPIS[name]
 
     def job(spark: SparkSession, data_dir: str) -> DataFrame:
         return fn(warehouse(spark, data_dir))
@@ -83,6 +83,33 @@ time_to_fill = _report("time_to_fill")
 source_effectiveness = _report("source_effectiveness")
 engagement_trend = _report("engagement_trend")
 engagement_vs_attrition = _report("engagement_vs_attrition")
+workforce_flow_measures = _report("workforce_flow_measures")
+current_headcount = _report("current_headcount")
+avg_tenure_years = _report("avg_tenure_years")
+headcount_growth = _report("headcount_growth")
+attrition_vs_prior_year = _report("attrition_vs_prior_year")
+attrition_rates = _report("attrition_rates")
+funnel_measures = _report("funnel_measures")
+avg_time_to_fill = _report("avg_time_to_fill")
+engagement_measures = _report("engagement_measures")
+engagement_alert = _report("engagement_alert")
+survey_response_rate = _report("survey_response_rate")
+engagement_two_quarters_ago = _report("engagement_two_quarters_ago")
+slice_measures = _report("slice_measures")
+headcount_as_of = _report("headcount_as_of")
+open_requisitions = _report("open_requisitions")
+time_to_hire = _report("time_to_hire")
+span_of_control = _report("span_of_control")
+org_growth_rate = _report("org_growth_rate")
+headcount_mix = _report("headcount_mix")
+termination_reasons = _report("termination_reasons")
+attrition_by_tenure_band = _report("attrition_by_tenure_band")
+funnel_stages = _report("funnel_stages")
+time_to_fill_vs_org = _report("time_to_fill_vs_org")
+engagement_category_change = _report("engagement_category_change")
+manager_scorecard = _report("manager_scorecard")
+engagement_attrition_correlation = _report("engagement_attrition_correlation")
+executive_summary = _report("executive_summary")
 
 
 def dedup_latest_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ landed files) and lets every report share one build.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -74,16 +75,24 @@ def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> No
 
 
 def publish_layer(spark: SparkSession, tables: dict[str, DataFrame], root: str) -> dict[str, DataFrame]:
-    """Write each table under ``root`` (replacing it) and read it back."""
-    out = {}
-    for name, df in tables.items():
+    """Write each table under ``root`` (replacing it) and read it back.
+
+    The tables of one layer do not depend on each other, so their write
+    jobs are submitted together and share the cluster; a failure of any
+    write fails the layer.
+    """
+
+    def write(item: tuple[str, DataFrame]) -> tuple[str, DataFrame]:
+        name, df = item
         path = join(root, name)
         part = PARTITIONED.get(name)
         if part == "SnapshotYear":
             df = df.withColumn("SnapshotYear", (F.col("DateSK") / 10000).cast("int"))
         write_table(df, path, part)
-        out[name] = spark.read.parquet(path)
-    return out
+        return name, spark.read.parquet(path)
+
+    with ThreadPoolExecutor(max_workers=max(1, min(len(tables), 8))) as pool:
+        return dict(pool.map(write, tables.items()))
 
 
 @dataclass

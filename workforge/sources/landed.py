@@ -5,8 +5,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
 from workforge.sources.schemas import ALIASES_SCHEMA, FEEDS
 
 
@@ -17,15 +15,10 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_landed(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """The four landing tables, cast to their fixed text schema."""
-    out = {}
-    for feed in FEEDS:
-        df = spark.read.parquet(table_path(data_dir, feed.name))
-        out[feed.name] = df.select(
-            *[F.col(f.name).cast(f.dataType) for f in feed.landed_schema.fields]
-        )
-    return out
+    return {
+        feed.name: spark.read.schema(feed.landed_schema).parquet(table_path(data_dir, feed.name)) for feed in FEEDS
+    }
 
 
 def read_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
-    df = spark.read.parquet(table_path(data_dir, "name_aliases"))
-    return df.select(*[F.col(f.name).cast(f.dataType) for f in ALIASES_SCHEMA.fields])
+    return spark.read.schema(ALIASES_SCHEMA).parquet(table_path(data_dir, "name_aliases"))
