@@ -31,7 +31,8 @@ SURVEY_CATEGORIES = [
 ]
 
 
-def clean_employees_from_latest(kept: DataFrame) -> DataFrame:
+def clean_employees_from_latest(kept: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Validate and type the kept employee rows; ``carry`` columns pass through."""
     hire = iso_date("hire_date")
     term = iso_date("termination_date")
     return (
@@ -42,6 +43,7 @@ def clean_employees_from_latest(kept: DataFrame) -> DataFrame:
             blank_to_null("termination_reason").alias("_reason"),
             *[blank_to_null(c).alias(c) for c in ("department", "job_title", "job_level", "location", "gender", "manager_id")],
             "dw_load_date",
+            *carry,
         )
         .where(F.col("hire_date").isNotNull())
         .select(
@@ -59,6 +61,7 @@ def clean_employees_from_latest(kept: DataFrame) -> DataFrame:
             .otherwise(F.lit("Active"))
             .alias("employment_status"),
             "dw_load_date",
+            *carry,
         )
     )
 

@@ -12,7 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from workforge.operators.dedup import latest_rows_report
-from workforge.plans import kpis, measures, reports
+from workforge.operators import dimensions, facts, names
+from workforge.operators.survey_period import dedup_survey_period as _dedup_survey_period
+from workforge.plans import audit, kpis, measures, quality, reports, validation
+from workforge.plans import employee_history as history
+from workforge.session import join
 from workforge.plans.warehouse import GOLD_TABLES, SILVER_TABLES, Warehouse, open_warehouse
 from workforge.sources.schemas import FEEDS
 
@@ -48,7 +52,15 @@ def _silver(name: str):
 
 
 def _report(name: str):
-    fn = reports.REPORTS.get(name) or getattr(reports, name, None) or measures.MEASURES.get(name) or kpis.KPIS[name]
+    fn = (
+        reports.REPORTS.get(name)
+        or getattr(reports, name, None)
+        or measures.MEASURES.get(name)
+        or kpis.KPIS.get(name)
+        or validation.VALIDATION.get(name)
+        or quality.QUALITY.get(name)
+        or audit.AUDIT[name]
+    )
 
     def job(spark: SparkSession, data_dir: str) -> DataFrame:
         return fn(warehouse(spark, data_dir))
@@ -110,6 +122,23 @@ engagement_category_change = _report("engagement_category_change")
 manager_scorecard = _report("manager_scorecard")
 engagement_attrition_correlation = _report("engagement_attrition_correlation")
 executive_summary = _report("executive_summary")
+validation_report = _report("validation_report")
+validation_summary = _report("validation_summary")
+check_row_counts = _report("check_row_counts")
+check_key_integrity = _report("check_key_integrity")
+check_business_rules = _report("check_business_rules")
+check_kpi_reconciliation = _report("check_kpi_reconciliation")
+check_calendar = _report("check_calendar")
+dq_future_hires = _report("dq_future_hires")
+dq_missing_critical = _report("dq_missing_critical")
+dq_manager_assignment = _report("dq_manager_assignment")
+dq_stage_progression = _report("dq_stage_progression")
+dq_hire_source = _report("dq_hire_source")
+dq_enps_range = _report("dq_enps_range")
+dq_text_lengths = _report("dq_text_lengths")
+dq_constraints = _report("dq_constraints")
+load_audit = _report("load_audit")
+quarantine_rejected_rows = _report("quarantine_rejected_rows")
 
 
 def dedup_latest_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,3 +174,59 @@ def build_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def _aliases(wh: Warehouse) -> DataFrame:
+    if wh.aliases is None:
+        raise FileNotFoundError("the data folder has no name_aliases table")
+    return wh.aliases
+
+
+def standardize_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Standard name of every department and location spelling in the clean tables."""
+    wh = warehouse(spark, data_dir)
+    return names.standardize_names_report(wh.silver, _aliases(wh))
+
+
+def group_rejection_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reason group and application count of every rejection reason."""
+    wh = warehouse(spark, data_dir)
+    return names.group_rejection_reasons(wh.silver["silver_candidates"], _aliases(wh))
+
+
+def dedup_survey_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean survey answers with one answer per employee, quarter and category."""
+    return _dedup_survey_period(warehouse(spark, data_dir).silver["silver_survey"])
+
+
+def attrition_by_standard_department(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarterly voluntary attrition with department spellings mapped to standard names."""
+    wh = warehouse(spark, data_dir)
+    std = names.standardize_silver(wh.silver, _aliases(wh))
+    snapshot = facts.fact_employee_snapshot(std["silver_employees"], wh.cfg)
+    return reports.quarterly_department_attrition(snapshot, dimensions.dim_department(std))
+
+
+def _history(wh: Warehouse) -> DataFrame:
+    dim = wh.memo.get("employee_history")
+    if dim is None:
+        store = history.EmployeeHistoryStore(wh.spark, join(wh.root, "employee_history"))
+        dim = store.merge(wh.landed["hris_employees"])
+        wh.memo["employee_history"] = dim
+    return dim
+
+
+def merge_employee_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Employee versions after applying every monthly extract as a type-2 merge."""
+    return _history(warehouse(spark, data_dir))
+
+
+def snapshot_by_version(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each employee month with the department and manager valid at its month-end."""
+    wh = warehouse(spark, data_dir)
+    return history.snapshot_by_version(wh.gold["fact_employee_snapshot"], wh.gold["dim_employee"], _history(wh))
+
+
+def headcount_trend_by_version(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly headcount and voluntary exits per department as assigned at each month-end."""
+    return history.headcount_trend_by_version(snapshot_by_version(spark, data_dir))
