@@ -167,9 +167,9 @@ FOREIGN_KEYS = (
     ("fact_survey", "SurveyDateSK", "dim_date", "DateSK"),
 )
 FACT_KEYS = {
-    "fact_employee_snapshot": F.concat_ws("|", F.col("EmployeeSK").cast("string"), F.col("DateSK").cast("string")),
-    "fact_recruitment": F.col("CandidateID"),
-    "fact_survey": F.col("ResponseID"),
+    "fact_employee_snapshot": ("EmployeeSK", "DateSK"),
+    "fact_recruitment": ("CandidateID",),
+    "fact_survey": ("ResponseID",),
 }
 
 
@@ -178,7 +178,7 @@ def _row_key(table: str):
         return F.col(SILVER_KEYS[table]).cast("string")
     if table in PRIMARY_KEYS:
         return F.col(PRIMARY_KEYS[table]).cast("string")
-    return FACT_KEYS[table]
+    return F.concat_ws("|", *[F.col(c).cast("string") for c in FACT_KEYS[table]])
 
 
 def dq_constraints(wh: Warehouse) -> DataFrame:

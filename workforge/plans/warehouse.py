@@ -89,7 +89,7 @@ def publish_layer(spark: SparkSession, tables: dict[str, DataFrame], root: str)
         if part == "SnapshotYear":
             df = df.withColumn("SnapshotYear", (F.col("DateSK") / 10000).cast("int"))
         write_table(df, path, part)
-        return name, spark.read.parquet(path)
+        return name, spark.read.schema(df.schema).parquet(path)
 
     with ThreadPoolExecutor(max_workers=max(1, min(len(tables), 8))) as pool:
         return dict(pool.map(write, tables.items()))
