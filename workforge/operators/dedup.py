@@ -11,6 +11,10 @@ task forwards at most one row per key: a key holding a large share of all
 rows (repeated lines, a hot id) is reduced before the exchange instead of
 landing whole in one task. The report variant, which also counts copies,
 uses a grouped ``max`` of a struct, which is likewise partially aggregated.
+
+Both lead their grouping with a 64-bit hash of the key: it does not change
+the grouping (the hash is a function of the key) but gives the sorts a
+discriminating prefix, since ids share long common prefixes.
 """
 
 from __future__ import annotations
@@ -28,10 +32,11 @@ def latest_rows(landed: DataFrame, feed: Feed, with_copies: bool = False) -> Dat
         return _latest_rows_counted(landed, feed)
     key = F.trim(F.col(feed.key))
     order = ["dw_load_date", "dw_source_file", *feed.columns]
-    w = Window.partitionBy("_k").orderBy(*[F.col(c).desc_nulls_last() for c in order])
+    w = Window.partitionBy("_h", "_k").orderBy(*[F.col(c).desc_nulls_last() for c in order])
     return (
         landed.where(key.isNotNull() & (key != ""))
         .withColumn("_k", match_key(feed.key))
+        .withColumn("_h", F.xxhash64("_k"))
         .withColumn("_rn", F.row_number().over(w))
         .where(F.col("_rn") == 1)
         .select(*feed.columns, "dw_load_date", "dw_source_file", key.alias("record_key"))
@@ -43,7 +48,8 @@ def _latest_rows_counted(landed: DataFrame, feed: Feed, with_copies: bool = True
     order = ["dw_load_date", "dw_source_file", *feed.columns]
     grouped = (
         landed.where(key.isNotNull() & (key != ""))
-        .groupBy(match_key(feed.key).alias("_k"))
+        .withColumn("_k", match_key(feed.key))
+        .groupBy(F.xxhash64("_k").alias("_h"), "_k")
         .agg(
             F.max(F.struct(*[F.col(c) for c in order])).alias("_row"),
             *([F.count(F.lit(1)).alias("copies")] if with_copies else []),

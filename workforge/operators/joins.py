@@ -4,6 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+MAX_BROADCAST_BYTES = 128 * 1024 * 1024
 
 
 def row_count_at_most(df: DataFrame, max_rows: int) -> bool:
@@ -11,13 +15,38 @@ def row_count_at_most(df: DataFrame, max_rows: int) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
-def sized_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """``broadcast(df)`` when its counted size is within ``max_rows``.
+def _width(t: T.DataType) -> int:
+    if isinstance(t, (T.StringType, T.BinaryType)):
+        return 32
+    if isinstance(t, T.StructType):
+        return sum(_width(f.dataType) for f in t.fields)
+    if isinstance(t, (T.ArrayType, T.MapType)):
+        return 128
+    if isinstance(t, (T.BooleanType, T.ByteType)):
+        return 1
+    if isinstance(t, (T.ShortType,)):
+        return 2
+    if isinstance(t, (T.IntegerType, T.DateType, T.FloatType)):
+        return 4
+    if isinstance(t, T.DecimalType):
+        return 16
+    return 8
+
+
+def row_width(df: DataFrame) -> int:
+    """Estimated bytes per row from the schema (strings counted as 32 bytes)."""
+    return max(1, sum(_width(f.dataType) for f in df.schema.fields))
+
+
+def sized_broadcast(df: DataFrame, max_rows: int, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """``broadcast(df)`` when its counted size is within ``max_rows`` and ``max_bytes``.
 
-    Beyond that the side is returned unchanged, so Spark plans a shuffle
-    join (sort-merge, with AQE splitting skewed partitions) instead.
+    The row count is taken by a bounded job and multiplied by the schema's
+    row width. Beyond either limit the side is returned unchanged, so Spark
+    plans a shuffle join (sort-merge, with AQE splitting skewed partitions).
     """
-    return F.broadcast(df) if row_count_at_most(df, max_rows) else df
+    rows = min(max_rows, max(1, max_bytes // row_width(df)))
+    return F.broadcast(df) if row_count_at_most(df, rows) else df
 
 
 def lookup_join(

@@ -12,7 +12,8 @@ def dedup_survey_period(survey: DataFrame) -> DataFrame:
     ``row_number() = 1`` is planned with a partial group limit before the
     shuffle, so an employee with many repeated answers is reduced map-side.
     """
-    w = Window.partitionBy(F.lower("employee_id"), "survey_quarter", "category").orderBy(
+    emp = F.lower("employee_id")
+    w = Window.partitionBy(F.xxhash64(emp, "survey_quarter", "category"), emp, "survey_quarter", "category").orderBy(
         F.col("dw_load_date").desc_nulls_last(), F.col("response_id").desc_nulls_last()
     )
     return survey.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
