@@ -230,3 +230,11 @@ def snapshot_by_version(spark: SparkSession, data_dir: str) -> DataFrame:
 def headcount_trend_by_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly headcount and voluntary exits per department as assigned at each month-end."""
     return history.headcount_trend_by_version(snapshot_by_version(spark, data_dir))
+
+
+def attrition_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Voluntary-attrition risk score and band of every employee active on the reporting date."""
+    from workforge.plans import risk
+
+    wh = warehouse(spark, data_dir)
+    return risk.attrition_risk(wh, _history(wh))
