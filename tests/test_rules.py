@@ -206,3 +206,24 @@ def test_tolerant_status(spark):
     df = spark.createDataFrame([(100, 100), (100, 98), (100, 97), (100, 101), (5, None)], "e long, a long")
     got = [r.s for r in df.select(validation._status("tolerant", F.col("e"), F.col("a")).alias("s")).collect()]
     assert got == ["PASS", "WARN", "FAIL", "WARN", "FAIL"]
+
+
+def test_copy_expansion_in_chunks(spark):
+    from workforge.plans.audit import expand_copies
+
+    groups = spark.createDataFrame(
+        [("f", "K1", T0, "a.csv", "superseded", 1), ("f", "K2", T0, "a.csv", "superseded", 7), ("f", None, T0, "b.csv", "blank_key", 10)],
+        "feed string, record_key string, dw_load_date timestamp_ntz, dw_source_file string, reason string, n long",
+    )
+    out = expand_copies(groups, chunk=3)
+    counts = {(r.record_key, r.reason): r["count"] for r in out.groupBy("record_key", "reason").count().collect()}
+    assert counts == {("K1", "superseded"): 1, ("K2", "superseded"): 7, (None, "blank_key"): 10}
+
+
+def test_hot_key_dedup(spark):
+    # One made-up employee id repeated many times with different departments, plus a normal one.
+    rows = [emp("E1", "2023-01-01", dept=f"D{i % 7}", _ts=T0 + dt.timedelta(minutes=i)) for i in range(500)]
+    rows.append(emp("E2", "2023-02-01"))
+    wh = warehouse(spark, employees=rows)
+    got = {r.employee_id: r.department for r in wh.silver["silver_employees"].collect()}
+    assert got == {"E1": "D499"[0:1] + str(499 % 7), "E2": "Sales"}

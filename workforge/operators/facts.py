@@ -83,22 +83,28 @@ def fact_employee_snapshot(employees: DataFrame, cfg: WarehouseConfig) -> DataFr
 
 
 def fact_recruitment(candidates: DataFrame, requisitions: DataFrame, cfg: WarehouseConfig) -> DataFrame:
-    """One row per application with cumulative stage flags and time to fill."""
+    """One row per application with cumulative stage flags and time to fill.
+
+    Only hired applications need their requisition, so only they are joined
+    to it; the other rows skip the join (a NULL lookup key would otherwise
+    send them all to one shuffle partition).
+    """
     stage = F.col("furthest_stage")
     hired = stage == F.lit("Hired")
     staged = candidates.where(
         F.col("department").isNotNull()
         & F.col("source").isNotNull()
         & F.col("applied_date").between(lit_date(cfg.calendar_start), lit_date(cfg.calendar_end))
-    ).select(
-        "*",
-        F.when(hired, F.lower("req_id")).alias("_fill_key"),
     )
     reqs = requisitions.select(
         F.lower("req_id").alias("_fill_key"),
         F.datediff("closed_date", "opened_date").cast("int").alias("TimeToFillDays"),
     )
-    joined = lookup_join(staged, reqs, "_fill_key", "left", cfg.broadcast_max_rows)
+    filled = lookup_join(
+        staged.where(hired).withColumn("_fill_key", F.lower("req_id")), reqs, "_fill_key", "left", cfg.broadcast_max_rows
+    ).drop("_fill_key")
+    others = staged.where(~hired).withColumn("TimeToFillDays", F.lit(None).cast("int"))
+    joined = filled.unionByName(others)
     return joined.select(
         F.col("candidate_id").alias("CandidateID"),
         F.col("req_id").alias("ReqID"),

@@ -95,13 +95,32 @@ def quarantined(landed: DataFrame, feed: Feed, max_rows: int) -> DataFrame:
         "dw_source_file",
         F.explode(entries).alias("e"),
     ).where(F.col("e.n") > 0)
-    return per.select(
+    return expand_copies(per.select("feed", "record_key", "dw_load_date", "dw_source_file", "e.reason", "e.n"))
+
+
+COPY_CHUNK = 10_000
+
+
+def expand_copies(groups: DataFrame, chunk: int = COPY_CHUNK) -> DataFrame:
+    """One output row per copy: ``n`` rows for each input row.
+
+    A group of many identical copies is first cut into chunks of at most
+    ``chunk`` copies; the chunk descriptors are spread over the cluster by a
+    small shuffle, and each chunk is expanded where it lands, so no single
+    task generates a large group alone.
+    """
+    n = F.col("n").cast("long")
+    chunks = groups.select(
+        "*", F.explode(F.sequence(F.lit(0).cast("long"), ((n - 1) / chunk).cast("long"))).alias("_c")
+    ).withColumn("_len", F.least(F.lit(chunk).cast("long"), n - F.col("_c") * chunk))
+    spread = chunks.repartition(F.xxhash64("feed", "record_key", "dw_source_file", "dw_load_date", "reason", "_c"))
+    return spread.select(
         "feed",
         "record_key",
         "dw_load_date",
         "dw_source_file",
-        F.col("e.reason").alias("reason"),
-        F.explode(F.sequence(F.lit(1), F.col("e.n").cast("int"))).alias("_copy"),
+        "reason",
+        F.explode(F.sequence(F.lit(1), F.col("_len").cast("int"))).alias("_copy"),
     ).drop("_copy")
 
 
