@@ -226,4 +226,4 @@ def test_hot_key_dedup(spark):
     rows.append(emp("E2", "2023-02-01"))
     wh = warehouse(spark, employees=rows)
     got = {r.employee_id: r.department for r in wh.silver["silver_employees"].collect()}
-    assert got == {"E1": "D499"[0:1] + str(499 % 7), "E2": "Sales"}
+    assert got == {"E1": f"D{499 % 7}", "E2": "Sales"}
