@@ -73,7 +73,10 @@ def clean_employees(landed: DataFrame) -> DataFrame:
 
 def clean_requisitions(landed: DataFrame) -> DataFrame:
     """Newest record per requisition; closed date only when not before opening."""
-    kept = latest_rows(landed, REQUISITIONS)
+    return clean_requisitions_from_latest(latest_rows(landed, REQUISITIONS))
+
+
+def clean_requisitions_from_latest(kept: DataFrame) -> DataFrame:
     opened = iso_date("opened_date")
     closed = iso_date("closed_date")
     return (
@@ -103,7 +106,10 @@ def clean_requisitions(landed: DataFrame) -> DataFrame:
 
 def clean_candidates(landed: DataFrame) -> DataFrame:
     """Newest record per application; stage and outcome mapped to known values."""
-    kept = latest_rows(landed, CANDIDATES)
+    return clean_candidates_from_latest(latest_rows(landed, CANDIDATES))
+
+
+def clean_candidates_from_latest(kept: DataFrame) -> DataFrame:
     return kept.select(
         F.col("record_key").alias("candidate_id"),
         *[blank_to_null(c).alias(c) for c in ("req_id", "department", "source")],
@@ -127,7 +133,10 @@ def survey_score(score_text, category) -> F.Column:
 
 def clean_survey(landed: DataFrame) -> DataFrame:
     """Newest record per answer; valid quarter and category; in-range scores."""
-    kept = latest_rows(landed, SURVEY)
+    return clean_survey_from_latest(latest_rows(landed, SURVEY))
+
+
+def clean_survey_from_latest(kept: DataFrame) -> DataFrame:
     q = F.trim("survey_quarter")
     emp = F.trim("employee_id")
     cat = blank_to_null("category")
@@ -156,3 +165,11 @@ def clean_survey(landed: DataFrame) -> DataFrame:
         survey_score(F.col("_score"), F.col("category")).alias("score"),
         "dw_load_date",
     )
+
+
+CLEANERS_FROM_LATEST = {
+    "hris_employees": ("silver_employees", clean_employees_from_latest),
+    "ats_requisitions": ("silver_requisitions", clean_requisitions_from_latest),
+    "ats_candidates": ("silver_candidates", clean_candidates_from_latest),
+    "survey_engagement": ("silver_survey", clean_survey_from_latest),
+}

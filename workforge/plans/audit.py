@@ -62,7 +62,7 @@ def _kept_row_reason(feed: Feed) -> Column:
     )
 
 
-def quarantined(landed: DataFrame, feed: Feed, max_rows: int) -> DataFrame:
+def quarantined(landed: DataFrame, feed: Feed, max_rows: int, kept_rows: DataFrame | None = None) -> DataFrame:
     """Landed rows of one feed that the cleaner leaves out, one row per landed row.
 
     Exact repeats are first counted per distinct row (a partial aggregate, so
@@ -74,7 +74,7 @@ def quarantined(landed: DataFrame, feed: Feed, max_rows: int) -> DataFrame:
     groups = landed.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
     key = F.trim(F.col(feed.key))
     blank = key.isNull() | (key == "")
-    kept = latest_rows(landed, feed).select(
+    kept = (kept_rows if kept_rows is not None else latest_rows(landed, feed)).select(
         match_key(feed.key).alias("_k"), *[F.col(c).alias(f"_kept_{c}") for c in cols], _kept_row_reason(feed).alias("_why")
     )
     g = groups.withColumn("_k", F.when(~blank, match_key(feed.key)))
@@ -125,7 +125,7 @@ def expand_copies(groups: DataFrame, chunk: int = COPY_CHUNK) -> DataFrame:
 
 
 def quarantine_rejected_rows(wh: Warehouse) -> DataFrame:
-    parts = [quarantined(wh.landed[f.name], f, wh.cfg.broadcast_max_rows) for f in FEEDS]
+    parts = [quarantined(wh.landed[f.name], f, wh.cfg.broadcast_max_rows, wh.latest_rows(f.name)) for f in FEEDS]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -12,10 +12,9 @@ from pyspark.sql import functions as F
 
 from workforge.functions.dates import lit_date
 from workforge.functions.text import match_key
-from workforge.operators.dedup import latest_rows
 from workforge.plans.reports import engagement_trend
 from workforge.plans.warehouse import Warehouse
-from workforge.sources.schemas import EMPLOYEES, NOT_NULL, TEXT_LIMITS
+from workforge.sources.schemas import NOT_NULL, TEXT_LIMITS
 
 VIOLATION_COLUMNS = ["rule", "table_name", "record_key"]
 
@@ -44,7 +43,7 @@ def dq_future_hires(wh: Warehouse) -> DataFrame:
 def dq_missing_critical(wh: Warehouse) -> DataFrame:
     la, s = wh.landed, wh.silver
     none = F.lit(None).cast("string")
-    kept = latest_rows(la["hris_employees"], EMPLOYEES)
+    kept = wh.latest_rows("hris_employees")
     return _union(
         [
             _violations(la["hris_employees"].where(_missing("employee_id")), "missing_employee_id", "hris_employees", none),

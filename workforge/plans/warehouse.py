@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 
 from workforge.config import DEFAULT_CONFIG, WarehouseConfig
 from workforge.operators import cleaning, dimensions, facts
+from workforge.operators.dedup import latest_rows
 from workforge.session import join, new_run_dir
 from workforge.sources.landed import read_aliases, read_landed
+from workforge.sources.schemas import FEEDS, FEEDS_BY_NAME
 
 SILVER_TABLES = ("silver_employees", "silver_requisitions", "silver_candidates", "silver_survey")
 GOLD_TABLES = (
@@ -37,14 +39,18 @@ GOLD_TABLES = (
 PARTITIONED = {"fact_employee_snapshot": "SnapshotYear"}
 
 
-def build_silver(landed: dict[str, DataFrame]) -> dict[str, DataFrame]:
+def build_latest(landed: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The landed row kept per natural key of each feed, as lazy plans."""
+    return {f"latest_{f.name}": latest_rows(landed[f.name], f) for f in FEEDS}
+
+
+def build_silver(landed: dict[str, DataFrame], latest: dict[str, DataFrame] | None = None) -> dict[str, DataFrame]:
     """The four clean tables as lazy plans (dedup, then validate)."""
-    return {
-        "silver_employees": cleaning.clean_employees(landed["hris_employees"]),
-        "silver_requisitions": cleaning.clean_requisitions(landed["ats_requisitions"]),
-        "silver_candidates": cleaning.clean_candidates(landed["ats_candidates"]),
-        "silver_survey": cleaning.clean_survey(landed["survey_engagement"]),
-    }
+    latest = latest or build_latest(landed)
+    out = {}
+    for feed, (name, clean) in cleaning.CLEANERS_FROM_LATEST.items():
+        out[name] = clean(latest[f"latest_{feed}"])
+    return out
 
 
 def build_dimensions(spark: SparkSession, silver: dict[str, DataFrame], cfg: WarehouseConfig) -> dict[str, DataFrame]:
@@ -104,8 +110,14 @@ class Warehouse:
     aliases: DataFrame | None
     silver: dict[str, DataFrame]
     gold: dict[str, DataFrame]
+    latest: dict[str, DataFrame] = field(default_factory=dict)
     memo: dict = field(default_factory=dict)
 
+    def latest_rows(self, feed: str) -> DataFrame:
+        """The landed row kept per key of ``feed`` (written during the build when available)."""
+        t = self.latest.get(f"latest_{feed}")
+        return t if t is not None else latest_rows(self.landed[feed], FEEDS_BY_NAME[feed])
+
     def table(self, name: str) -> DataFrame:
         if name in self.silver:
             return self.silver[name]
@@ -126,11 +138,17 @@ def build_warehouse(
     cfg: WarehouseConfig = DEFAULT_CONFIG,
     aliases: DataFrame | None = None,
 ) -> Warehouse:
-    """Clean and model ``landed`` feeds, writing Silver and Gold under ``root``."""
-    silver = publish_layer(spark, build_silver(landed), join(root, "silver"))
+    """Clean and model ``landed`` feeds, writing every layer under ``root``.
+
+    The kept landed row per key is written first; the cleaners, the
+    quarantine and the data-quality rules all start from it, so the dedup
+    runs once per build.
+    """
+    latest = publish_layer(spark, build_latest(landed), join(root, "latest"))
+    silver = publish_layer(spark, build_silver(landed, latest), join(root, "silver"))
     dims = publish_layer(spark, build_dimensions(spark, silver, cfg), join(root, "gold"))
     fct = publish_layer(spark, build_facts(silver, dims, cfg), join(root, "gold"))
-    return Warehouse(spark, cfg, root, landed, aliases, silver, {**dims, **fct})
+    return Warehouse(spark, cfg, root, landed, aliases, silver, {**dims, **fct}, latest)
 
 
 _OPEN: dict[tuple, Warehouse] = {}
