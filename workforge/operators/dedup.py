@@ -9,12 +9,11 @@ The kept row is picked with ``row_number() = 1`` over the key. Spark plans
 this with a partial ``WindowGroupLimit`` before the shuffle, so each map
 task forwards at most one row per key: a key holding a large share of all
 rows (repeated lines, a hot id) is reduced before the exchange instead of
-landing whole in one task. The report variant, which also counts copies,
-uses a grouped ``max`` of a struct, which is likewise partially aggregated.
+landing whole in one task. Copies per key are a partial hash aggregate.
 
-Both lead their grouping with a 64-bit hash of the key: it does not change
-the grouping (the hash is a function of the key) but gives the sorts a
-discriminating prefix, since ids share long common prefixes.
+The window leads its partitioning with a 64-bit hash of the key: it does
+not change the grouping (the hash is a function of the key) but gives the
+sort a discriminating prefix, since ids share long common prefixes.
 """
 
 from __future__ import annotations
@@ -26,10 +25,8 @@ from workforge.functions.text import match_key
 from workforge.sources.schemas import Feed
 
 
-def latest_rows(landed: DataFrame, feed: Feed, with_copies: bool = False) -> DataFrame:
+def latest_rows(landed: DataFrame, feed: Feed) -> DataFrame:
     """One row per key: the kept landed row, with ``record_key`` (trimmed key)."""
-    if with_copies:
-        return _latest_rows_counted(landed, feed)
     key = F.trim(F.col(feed.key))
     order = ["dw_load_date", "dw_source_file", *feed.columns]
     w = Window.partitionBy("_h", "_k").orderBy(*[F.col(c).desc_nulls_last() for c in order])
@@ -43,36 +40,19 @@ def latest_rows(landed: DataFrame, feed: Feed, with_copies: bool = False) -> Dat
     )
 
 
-def _latest_rows_counted(landed: DataFrame, feed: Feed, with_copies: bool = True) -> DataFrame:
+def copies_per_key(landed: DataFrame, feed: Feed) -> DataFrame:
+    """(_k, copies): landed rows per non-blank key, as a partial hash aggregate."""
     key = F.trim(F.col(feed.key))
-    order = ["dw_load_date", "dw_source_file", *feed.columns]
-    grouped = (
+    return (
         landed.where(key.isNotNull() & (key != ""))
-        .withColumn("_k", match_key(feed.key))
-        .groupBy(F.xxhash64("_k").alias("_h"), "_k")
-        .agg(
-            F.max(F.struct(*[F.col(c) for c in order])).alias("_row"),
-            *([F.count(F.lit(1)).alias("copies")] if with_copies else []),
-        )
+        .groupBy(match_key(feed.key).alias("_k"))
+        .agg(F.count(F.lit(1)).cast("long").alias("copies"))
     )
-    cols = [F.col(f"_row.{c}").alias(c) for c in (*feed.columns, "dw_load_date", "dw_source_file")]
-    extra = [F.col("copies")] if with_copies else []
-    return grouped.select(*cols, F.trim(F.col(f"_row.{feed.key}")).alias("record_key"), *extra)
 
 
-def latest_rows_report(landed: dict[str, DataFrame], feeds: tuple[Feed, ...]) -> DataFrame:
-    """feed, record_key, dw_load_date, dw_source_file, copies for every feed."""
-    parts = [
-        latest_rows(landed[f.name], f, with_copies=True).select(
-            F.lit(f.name).alias("feed"),
-            "record_key",
-            "dw_load_date",
-            "dw_source_file",
-            F.col("copies").cast("long").alias("copies"),
-        )
-        for f in feeds
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+def kept_rows_report(kept: DataFrame, landed: DataFrame, feed: Feed) -> DataFrame:
+    """feed, record_key, dw_load_date, dw_source_file, copies from an already kept table."""
+    k = kept.select(F.lower("record_key").alias("_k"), "record_key", "dw_load_date", "dw_source_file")
+    return k.join(copies_per_key(landed, feed), "_k").select(
+        F.lit(feed.name).alias("feed"), "record_key", "dw_load_date", "dw_source_file", "copies"
+    )

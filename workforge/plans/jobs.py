@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from workforge.operators.dedup import latest_rows_report
+from workforge.operators.dedup import kept_rows_report
 from workforge.operators import dimensions, facts, names
 from workforge.operators.survey_period import dedup_survey_period as _dedup_survey_period
 from workforge.plans import audit, kpis, measures, quality, reports, validation
@@ -143,7 +143,12 @@ quarantine_rejected_rows = _report("quarantine_rejected_rows")
 
 def dedup_latest_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kept row per natural key of each landed feed, with its number of copies."""
-    return latest_rows_report(warehouse(spark, data_dir).landed, FEEDS)
+    wh = warehouse(spark, data_dir)
+    parts = [kept_rows_report(wh.latest_rows(f.name), wh.landed[f.name], f) for f in FEEDS]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 def build_silver(spark: SparkSession, data_dir: str) -> DataFrame:

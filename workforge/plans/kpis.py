@@ -33,12 +33,6 @@ def _dept(df: DataFrame, wh: Warehouse) -> DataFrame:
     return df.join(wh.gold["dim_department"], "DepartmentSK", "left")
 
 
-def _dept_by_name(df: DataFrame, wh: Warehouse, col: str) -> DataFrame:
-    """Attach the dimension spelling of a raw department value (matched ignoring case)."""
-    dim = wh.gold["dim_department"].select(F.lower("DepartmentName").alias("_dk"), "DepartmentName")
-    return df.withColumn("_dk", F.lower(col)).join(dim, "_dk", "left").drop("_dk")
-
-
 def active_on(employees: DataFrame, day: dt.date) -> DataFrame:
     """Employees hired on or before ``day`` and not gone by it (leaving on the day counts as gone)."""
     d = lit_date(day)

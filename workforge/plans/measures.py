@@ -21,7 +21,6 @@ from workforge.plans.common import (
     monthly_workforce,
     period_workforce,
     sk_date,
-    sk_month,
     sk_quarter,
     sk_year,
 )
@@ -356,4 +355,3 @@ MEASURES = {
     "slice_measures": slice_measures,
 }
 
-__all__ = [*MEASURES, "sk_month"]

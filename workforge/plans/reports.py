@@ -19,7 +19,6 @@ from workforge.plans.common import (
     is_enps,
     monthly_workforce,
     period_workforce,
-    sk_date,
     sk_quarter,
     sk_quarter_name,
     sk_year,
