@@ -1,9 +1,10 @@
 """Daily full refresh: land, clean, model, expose to SQL, validate, publish.
 
 Each run writes a complete new warehouse version under
-``<root>/versions/<run id>``. The run id is derived from the input files
-(names, sizes, modification times) and the configuration, so a rerun on
-unchanged input, or a restart after a stop, rebuilds the same version.
+``<root>/versions/<run id>-<attempt>``. The run id is derived from the input
+files (names, sizes, modification times) and the configuration; a rerun on
+the input of the published version changes nothing, and a restart after a
+stop rebuilds the same rows into a fresh folder.
 Publishing is the last step: a one-row pointer table
 ``<root>/published/<stamp>-<run id>`` is written only after every step has
 succeeded, and readers take the newest complete pointer. Readers therefore
@@ -15,6 +16,7 @@ from __future__ import annotations
 
 import hashlib
 import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,26 +46,40 @@ def input_fingerprint(spark: SparkSession, landing_dir: str, cfg: WarehouseConfi
     return hashlib.sha256(raw.encode()).hexdigest()[:16]
 
 
-def published_version(spark: SparkSession, root: str) -> str | None:
-    """Folder of the newest published version, or None."""
+def published_pointer(spark: SparkSession, root: str):
+    """The newest complete publish record (version, run_id, published_at), or None."""
     pointers = [n for n in list_names(spark, join(root, "published")) if path_exists(spark, join(root, "published", n, "_SUCCESS"))]
     if not pointers:
         return None
-    row = spark.read.parquet(join(root, "published", sorted(pointers)[-1])).first()
-    return row["version"]
+    return spark.read.parquet(join(root, "published", sorted(pointers)[-1])).first()
+
+
+def published_version(spark: SparkSession, root: str) -> str | None:
+    """Folder of the newest published version, or None."""
+    row = published_pointer(spark, root)
+    return None if row is None else row["version"]
 
 
 def refresh_warehouse(
     spark: SparkSession, landing_dir: str, root: str, cfg: WarehouseConfig = DEFAULT_CONFIG
 ) -> tuple[Warehouse, DataFrame]:
-    """Run the full refresh and publish it; returns the warehouse and its validation report."""
+    """Run the full refresh and publish it; returns the warehouse and its validation report.
+
+    When the published version was already built from the same input and
+    configuration, the run changes nothing and returns it. Otherwise the run
+    builds into a folder of its own, so nothing a reader may be using is
+    rewritten.
+    """
     run_id = input_fingerprint(spark, landing_dir, cfg)
-    version = join(root, "versions", run_id)
+    current = published_pointer(spark, root)
+    if current is not None and current["run_id"] == run_id:
+        return open_published(spark, root, cfg), published_validation(spark, root)
+    stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
+    version = join(root, "versions", f"{run_id}-{stamp}-{uuid.uuid4().hex[:8]}")
     landed = land_feeds(spark, landing_dir, join(version, "landing"))
     wh = build_warehouse(spark, landed, version, cfg)
     register_reports(wh)
     validation_results(wh).write.mode("overwrite").parquet(join(version, "validation"))
-    stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
     spark.createDataFrame([(version, run_id, stamp)], "version string, run_id string, published_at string").write.mode(
         "overwrite"
     ).parquet(join(root, "published", f"{stamp}-{run_id}"))
@@ -76,3 +92,20 @@ def published_validation(spark: SparkSession, root: str) -> DataFrame:
     if version is None:
         raise FileNotFoundError(f"no published warehouse version under {root}")
     return spark.read.parquet(join(version, "validation")).orderBy(status_order(), "CheckID")
+
+
+def open_published(spark: SparkSession, root: str, cfg: WarehouseConfig = DEFAULT_CONFIG) -> Warehouse:
+    """The newest published warehouse version, opened for reporting without rebuilding it."""
+    version = published_version(spark, root)
+    if version is None:
+        raise FileNotFoundError(f"no published warehouse version under {root}")
+
+    def tables(layer: str) -> dict[str, DataFrame]:
+        base = join(version, layer)
+        return {n: spark.read.parquet(join(base, n)) for n in list_names(spark, base) if not n.startswith(("_", "."))}
+
+    landed = tables("landing")
+    silver = {k: v for k, v in tables("silver").items() if k.startswith("silver_")}
+    gold = tables("gold")
+    latest = tables("latest")
+    return Warehouse(spark, cfg, version, landed, None, silver, gold, latest)
