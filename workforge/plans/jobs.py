@@ -237,6 +237,11 @@ def headcount_trend_by_version(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.headcount_trend_by_version(snapshot_by_version(spark, data_dir))
 
 
+def headcount_by_manager_version(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly team size and voluntary exits per manager as assigned at each month-end."""
+    return history.headcount_by_manager_version(snapshot_by_version(spark, data_dir))
+
+
 def attrition_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Voluntary-attrition risk score and band of every employee active on the reporting date."""
     from workforge.plans import risk

@@ -16,10 +16,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from workforge.operators.joins import sized_broadcast
 from workforge.session import join, list_names
 from workforge.sources.csv_landing import load_time
 from workforge.sources.schemas import FEEDS, Feed
 
+# Names of landed files are broadcast to each batch while there are at most
+# this many; beyond it the check is a shuffle anti join.
+MAX_BROADCAST_FILE_NAMES = 1_000_000
+
 
 def _landed_names(spark: SparkSession, index_root: str, before_batch: int) -> DataFrame | None:
     batches = [n for n in list_names(spark, index_root) if n.startswith("batch=")]
@@ -37,7 +42,7 @@ def _writer(spark: SparkSession, table_root: str, feed: Feed):
         rows = batch.select(*feed.columns, "dw_load_date", "dw_source_file")
         seen = _landed_names(spark, index_root, batch_id)
         if seen is not None:
-            rows = rows.join(F.broadcast(seen.distinct()), "dw_source_file", "left_anti")
+            rows = rows.join(sized_broadcast(seen.distinct(), MAX_BROADCAST_FILE_NAMES), "dw_source_file", "left_anti")
         rows = rows.select(*feed.columns, "dw_load_date", "dw_source_file")
         rows.write.mode("overwrite").parquet(join(data_root, f"batch={batch_id}"))
         written = spark.read.parquet(join(data_root, f"batch={batch_id}"))
