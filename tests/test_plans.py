@@ -15,7 +15,7 @@ def _plan(df) -> str:
 def test_no_python_udfs_and_no_nested_loop_joins(spark, data_root):
     d = os.path.join(data_root, "sf0.001")
     for name in ("fact_employee_snapshot", "engagement_vs_attrition", "slice_measures", "quarantine_rejected_rows",
-                 "manager_scorecard", "snapshot_by_version"):
+                 "manager_scorecard", "snapshot_by_version", "headcount_by_manager_version"):
         plan = _plan(getattr(jobs, name)(spark, d))
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan, name
         assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan, name
