@@ -69,8 +69,11 @@ def test_constraints_match_brute_force(spark, data_root, folder):
     assert got == _brute_force(_tables(wh))
 
 
-def test_constraints_on_corrupted_tables(spark, data_root):
+@pytest.mark.parametrize("broadcast_max_rows", [2_000_000, 0])
+def test_constraints_on_corrupted_tables(spark, data_root, broadcast_max_rows):
+    # With no broadcasts allowed, orphan keys are found by the aggregate and matched back by a shuffle join.
     wh = jobs.warehouse(spark, os.path.join(data_root, "sf0.001"))
+    wh = dataclasses.replace(wh, cfg=dataclasses.replace(wh.cfg, broadcast_max_rows=broadcast_max_rows))
     g, s = wh.gold, wh.silver
     dept = g["dim_department"]
     emp = s["silver_employees"]

@@ -38,15 +38,23 @@ def row_width(df: DataFrame) -> int:
     return max(1, sum(_width(f.dataType) for f in df.schema.fields))
 
 
-def sized_broadcast(df: DataFrame, max_rows: int, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """``broadcast(df)`` when its counted size is within ``max_rows`` and ``max_bytes``.
+def fits_broadcast(df: DataFrame, max_rows: int, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
+    """Whether ``df`` has at most ``max_rows`` rows and an estimated size within ``max_bytes``.
 
     The row count is taken by a bounded job and multiplied by the schema's
-    row width. Beyond either limit the side is returned unchanged, so Spark
-    plans a shuffle join (sort-merge, with AQE splitting skewed partitions).
+    row width.
     """
     rows = min(max_rows, max(1, max_bytes // row_width(df)))
-    return F.broadcast(df) if row_count_at_most(df, rows) else df
+    return row_count_at_most(df, rows)
+
+
+def sized_broadcast(df: DataFrame, max_rows: int, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """``broadcast(df)`` when ``fits_broadcast``; otherwise ``df`` unchanged.
+
+    Beyond either limit Spark plans a shuffle join (sort-merge, with AQE
+    splitting skewed partitions).
+    """
+    return F.broadcast(df) if fits_broadcast(df, max_rows, max_bytes) else df
 
 
 def lookup_join(
