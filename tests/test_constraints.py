@@ -104,3 +104,33 @@ def test_constraints_on_corrupted_tables(spark, data_root, broadcast_max_rows):
         ("foreign_key:DepartmentSK", "fact_survey"),
         ("not_null:DepartmentSK", "fact_survey"),
     } <= rules
+
+
+@pytest.mark.parametrize("broadcast_max_rows", [2_000_000, 0])
+def test_orphan_survey_count_on_both_plans(spark, data_root, broadcast_max_rows):
+    # Two made-up survey rows: one with an unknown employee key, one with none.
+    from workforge.plans.validation import validation_results
+
+    wh = jobs.warehouse(spark, os.path.join(data_root, "sf0.001"))
+    wh = dataclasses.replace(wh, cfg=dataclasses.replace(wh.cfg, broadcast_max_rows=broadcast_max_rows), memo={})
+    survey = wh.gold["fact_survey"]
+    t = survey.schema["EmployeeSK"].dataType
+    extra = survey.orderBy("ResponseID").limit(1)
+    bad_survey = survey.unionByName(extra.withColumn("EmployeeSK", F.lit(-1).cast(t))).unionByName(
+        extra.withColumn("EmployeeSK", F.lit(None).cast(t))
+    )
+    bad = dataclasses.replace(wh, gold={**wh.gold, "fact_survey": bad_survey})
+    members = {r.EmployeeSK for r in wh.gold["dim_employee"].select("EmployeeSK").collect()}
+    want = sum(1 for r in bad_survey.select("EmployeeSK").collect() if r.EmployeeSK is None or r.EmployeeSK not in members)
+    assert want >= 2
+    row = {r.CheckID: r for r in validation_results(bad).collect()}[7]
+    assert int(row.Actual) == want and row.Status == "FAIL"
+
+
+def test_unmatched_keys_by_hand(spark):
+    from workforge.operators.joins import unmatched_keys
+
+    facts = spark.createDataFrame([(1,), (1,), (1,), (2,), (None,), (None,), (3,)], "k bigint")
+    members = spark.createDataFrame([(1,), (None,), (4,)], "id bigint")
+    got = {(r._fk, r._rows) for r in unmatched_keys(facts, "k", members, "id").collect()}
+    assert got == {(2, 1), (None, 2), (3, 1)}

@@ -57,6 +57,22 @@ def sized_broadcast(df: DataFrame, max_rows: int, max_bytes: int = MAX_BROADCAST
     return F.broadcast(df) if fits_broadcast(df, max_rows, max_bytes) else df
 
 
+def unmatched_keys(facts: DataFrame, col: str, members: DataFrame, member_col: str) -> DataFrame:
+    """``(_fk, _rows)``: each value of ``facts[col]`` with no equal ``members[member_col]``, with its row count.
+
+    NULL never matches. The keys of both sides go through one aggregate,
+    combined map-side, so a key held by a large share of the rows is one row
+    per task and neither side is shuffled row by row (an anti join would be
+    planned over every fact row).
+    """
+    f = facts.select(F.col(col).alias("_fk"), F.lit(1).cast("long").alias("_rows"), F.lit(0).alias("_member"))
+    m = members.where(F.col(member_col).isNotNull()).select(
+        F.col(member_col).alias("_fk"), F.lit(0).cast("long").alias("_rows"), F.lit(1).alias("_member")
+    )
+    per_key = f.unionByName(m).groupBy("_fk").agg(F.sum("_rows").alias("_rows"), F.max("_member").alias("_member"))
+    return per_key.where((F.col("_member") == 0) & (F.col("_rows") > 0)).select("_fk", "_rows")
+
+
 def lookup_join(
     facts: DataFrame,
     lookup: DataFrame,

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from workforge.functions.dates import lit_date
 from workforge.functions.text import match_key
-from workforge.operators.joins import fits_broadcast, sized_broadcast
+from workforge.operators.joins import fits_broadcast, sized_broadcast, unmatched_keys
 from workforge.plans.reports import engagement_trend
 from workforge.plans.warehouse import Warehouse
 from workforge.sources.schemas import NOT_NULL, TEXT_LIMITS
@@ -210,26 +210,15 @@ def orphan_rows(fact: DataFrame, col: str, members: DataFrame, max_rows: int) ->
     """Rows of ``fact`` whose ``col`` is NULL or has no row in ``members`` (column ``_fk``).
 
     When the members fit a broadcast (counted), the fact is anti-joined to
-    them in place. Otherwise the keys without a member are found by one
-    aggregate over the fact's keys and the members' keys together, combined
-    map-side, so a key held by a large share of the rows is one row per task
-    and neither side is shuffled row by row. Only those keys are then
+    them in place. Otherwise the keys without a member are found from the
+    distinct keys of both sides (``unmatched_keys``) and only those are
     matched back to the fact, broadcast while their counted size allows, so
     the fact is scanned but not shuffled.
     """
     if fits_broadcast(members, max_rows):
         return fact.withColumn("_fk", F.col(col)).join(F.broadcast(members), "_fk", "left_anti").drop("_fk")
-    keys = fact.select(F.col(col).alias("_fk"), F.lit(1).alias("_in_fact"), F.lit(0).alias("_in_dim")).unionByName(
-        members.where(F.col("_fk").isNotNull()).select("_fk", F.lit(0).alias("_in_fact"), F.lit(1).alias("_in_dim"))
-    )
-    missing = (
-        keys.groupBy("_fk")
-        .agg(F.max("_in_fact").alias("_in_fact"), F.max("_in_dim").alias("_in_dim"))
-        .where((F.col("_in_fact") == 1) & (F.col("_in_dim") == 0))
-        .select("_fk")
-    )
-    m = sized_broadcast(missing, max_rows)
-    return fact.join(m, fact[col].eqNullSafe(m["_fk"]), "left_semi")
+    missing = sized_broadcast(unmatched_keys(fact, col, members, "_fk").select("_fk"), max_rows)
+    return fact.join(missing, fact[col].eqNullSafe(missing["_fk"]), "left_semi")
 
 
 QUALITY = {
