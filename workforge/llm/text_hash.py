@@ -54,7 +54,7 @@ def slices(texts: pa.Array, most: int = 1 << 20) -> Iterator[tuple[int, np.ndarr
     texts = texts.combine_chunks() if isinstance(texts, pa.ChunkedArray) else texts
     if not len(texts):
         return
-    texts = texts.cast(pa.large_string()).fill_null("")
+    texts = texts.cast(pa.large_binary()).fill_null(b"")
     _, where, data = texts.buffers()
     ends = np.frombuffer(where, dtype=np.int64)[texts.offset : texts.offset + len(texts) + 1]
     data = np.frombuffer(data, dtype=np.uint8) if data else np.zeros(0, dtype=np.uint8)
