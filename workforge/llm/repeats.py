@@ -17,7 +17,7 @@ yields the same phrases wherever it stands:
 
 from __future__ import annotations
 
-import hashlib
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -146,12 +146,19 @@ def _sorted_suffixes(length: int, batch_bytes: int = 1 << 20):
     return run
 
 
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compresses the texts, which are to be shuffled whole."""
+    for batch in batches:
+        texts = [zlib.compress((text or "").encode(), 1) for text in batch.column(2).to_pylist()]
+        yield pa.record_batch([batch.column(0), batch.column(1), pa.array(texts, pa.binary())], names=["doc", "text_hash", "packed"])
+
+
 def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cuts the ranges out of each text."""
     for batch in batches:
         kept, removed, spans = [], [], []
         for text, ranges in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), strict=True):
-            raw = (text or "").encode()
+            raw = zlib.decompress(text)
             merged: list[list[int]] = []
             for start, end in sorted((r["start"], r["end"]) for r in ranges or ()):
                 if merged and start <= merged[-1][1]:
@@ -195,7 +202,8 @@ def remove_repeats(docs: DataFrame, length: int = 200, id_col: str = "doc_id", t
     ranges = found.select("doc", "text_hash", "start", "name").join(repeats, "name")
     span = F.struct((F.col("start") + F.col("low")).alias("start"), (F.col("start") + F.col("high") + length).alias("end"))
     by_doc = ranges.groupBy("doc", "text_hash").agg(F.collect_set(span).alias("ranges")).withColumnsRenamed({"doc": "_doc", "text_hash": "_hash"})
-    joined = source.join(by_doc, F.col("doc").eqNullSafe(F.col("_doc")) & (F.col("text_hash") == F.col("_hash")), "left").select("doc", "text", "ranges")
+    packed = source.mapInArrow(_packed, f"doc {id_type}, text_hash long, packed binary")
+    joined = packed.join(by_doc, F.col("doc").eqNullSafe(F.col("_doc")) & (F.col("text_hash") == F.col("_hash")), "left").select("doc", "packed", "ranges")
     return joined.mapInArrow(_without, f"doc_id {id_type}, kept binary, n_removed long, spans array<struct<start:long,end:long>>")
 
 

@@ -20,7 +20,7 @@ def saved(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` below the shared folder and read it back: lost executors recompute from there."""
     spark = df.sparkSession
     path = new_run_dir(spark, purpose)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
