@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from workforge.llm.decontamination import contamination
 from workforge.llm.mixing import cycling_weights, mix_sources
-from workforge.llm.quality_rules import judge
+from workforge.llm.quality_rules import keep_good
 from workforge.llm.sharding import shuffle_into_shards
 from workforge.llm.shingle_join import near_duplicate_groups
 from workforge.llm.tables import read_table, saved
@@ -18,7 +18,7 @@ from workforge.llm.tables import read_table, saved
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality rules keep."""
-    return judge(docs).where("kept").select(docs.columns)
+    return keep_good(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -2,9 +2,9 @@
 
 Test items are cut into windows of consecutive words. Corpus counts tell the
 rarest terms of each window; the index stores where those terms occur and
-which words stand around. The posting lists of a window's two rarest terms,
-each shifted by the term's offset, are intersected, and what is left is
-compared word for word. Frequent words are never looked up, so the lists stay
+which words stand around. The postings of a window's two rarest terms are
+shifted by the term's offset, compared word for word with the window, and
+intersected. Frequent words are never looked up, so the lists stay
 short however large the corpus.
 """
 
@@ -67,8 +67,7 @@ def build_postings(docs: DataFrame, terms: DataFrame, reach: int, id_col: str =
     placed = tokens.select("doc", "text_hash", "w", F.posexplode("w").alias("position", "word")).withColumn("term", F.lower("word"))
     found = placed.join(_sized(terms, terms.count()), "term").withColumn("first", F.greatest(F.col("position") - reach, F.lit(0)))
     near = F.slice("w", F.col("first") + 1, F.col("position") - F.col("first") + reach + 1)
-    lowered = F.transform(near, lambda w: F.translate(w, UPPER, LOWER))
-    return saved(found.select("term", "doc", "text_hash", "position", "first", lowered.alias("around")), "postings")
+    return saved(found.select("term", "doc", "text_hash", "position", "first", near.alias("around")), "postings")
 
 
 def _shifted(postings: DataFrame, anchors: DataFrame) -> DataFrame:
@@ -80,11 +79,14 @@ def phrase_matches(postings: DataFrame, windows: DataFrame, anchors: DataFrame)
     """``doc, text_hash, window_id, start, size``: each place where a window stands word for word."""
     place = ["doc", "text_hash", "window_id", "start"]
     shifted = _shifted(postings, anchors).where("start >= 0")
-    both = shifted.groupBy(*place, "size").agg(F.count("*").alias("lists"), F.min_by(F.struct("first", "around"), "rarity").alias("text"))
-    both = both.where(F.col("lists") == F.least("size", F.lit(2)))
     terms = windows.select("window_id", "terms")
-    held = F.slice(F.col("text.around"), F.col("start") - F.col("text.first") + 1, F.col("size"))
-    return both.join(_sized(terms, terms.count()), "window_id").where(held == F.col("terms")).select(*place, "size")
+    held = F.slice("around", F.col("start") - F.col("first") + 1, F.col("size"))
+    # Spark lower-cases all letters fast; the exact comparison of A-Z only is left to the few that pass.
+    alike = F.transform(held, F.lower) == F.transform("terms", F.lower)
+    equal = F.transform(held, lambda w: F.translate(w, UPPER, LOWER)) == F.col("terms")
+    verified = shifted.join(_sized(terms, terms.count()), "window_id").where(alike & equal)
+    lists = verified.groupBy(*place, "size").agg(F.count("*").alias("lists"))
+    return lists.where(F.col("lists") == F.least("size", F.lit(2))).select(*place, "size")
 
 
 def proximity_matches(postings: DataFrame, anchors: DataFrame, slop: int = 5) -> DataFrame:

@@ -120,6 +120,14 @@ def judge(
     return measured.withColumns({"base_failed": failed, "kept": ~failed & _passes(rules)})
 
 
+def keep_good(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` that the rules keep, with their own columns only."""
+    judged = judge(docs.withColumn("_row", F.struct(*[F.col(f"`{c}`") for c in docs.columns])), text_col=text_col)
+    # An explode instead of a filter: Spark would push a filter below the measures and evaluate them once per rule.
+    passed = judged.select("_row", F.explode(F.filter(F.array("kept"), lambda k: k)))
+    return passed.select("_row.*")
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's measures and whether the quality rules keep it."""
     return judge(read_table(spark, data_dir, "documents")).select(
