@@ -128,7 +128,6 @@ check_row_counts = _report("check_row_counts")
 check_key_integrity = _report("check_key_integrity")
 check_business_rules = _report("check_business_rules")
 check_kpi_reconciliation = _report("check_kpi_reconciliation")
-check_calendar = _report("check_calendar")
 dq_future_hires = _report("dq_future_hires")
 dq_missing_critical = _report("dq_missing_critical")
 dq_manager_assignment = _report("dq_manager_assignment")

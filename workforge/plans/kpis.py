@@ -287,7 +287,7 @@ def engagement_attrition_correlation(wh: Warehouse) -> DataFrame:
         F.stddev_samp("x").alias("sx"),
         F.stddev_samp("y").alias("sy"),
     )
-    lags = pairs.select("Lag").distinct()
+    lags = wh.spark.range(3).select(F.col("id").cast("int").alias("Lag"))
     out = lags.join(agg, "Lag", "left")
     corr = F.when(
         (F.col("Pairs") >= 2) & (F.col("sx") > 0) & (F.col("sy") > 0), F.col("cov") / (F.col("sx") * F.col("sy"))

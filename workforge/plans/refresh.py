@@ -15,13 +15,16 @@ part-way leaves the previous version in place.
 from __future__ import annotations
 
 import hashlib
+import json
 import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from workforge.config import DEFAULT_CONFIG, WarehouseConfig
+from workforge.plans.employee_history import EmployeeHistoryStore
 from workforge.plans.reports import register_reports
 from workforge.plans.validation import status_order, validation_results
 from workforge.plans.warehouse import Warehouse, build_warehouse
@@ -73,16 +76,19 @@ def refresh_warehouse(
     run_id = input_fingerprint(spark, landing_dir, cfg)
     current = published_pointer(spark, root)
     if current is not None and current["run_id"] == run_id:
-        return open_published(spark, root, cfg), published_validation(spark, root)
+        return register_published(spark, root, cfg), published_validation(spark, root)
     stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
     version = join(root, "versions", f"{run_id}-{stamp}-{uuid.uuid4().hex[:8]}")
     landed = land_feeds(spark, landing_dir, join(version, "landing"))
     wh = build_warehouse(spark, landed, version, cfg)
-    register_reports(wh)
+    EmployeeHistoryStore(spark, join(root, "employee_history")).merge(landed["hris_employees"])
+    schemas = [(n, df.schema.json()) for layer in (wh.landed, wh.latest, wh.silver, wh.gold) for n, df in layer.items()]
+    spark.createDataFrame(schemas, "name string, schema string").write.parquet(join(version, "schemas"))
     validation_results(wh).write.mode("overwrite").parquet(join(version, "validation"))
     spark.createDataFrame([(version, run_id, stamp)], "version string, run_id string, published_at string").write.mode(
         "overwrite"
     ).parquet(join(root, "published", f"{stamp}-{run_id}"))
+    register_published(spark, root, cfg)
     return wh, published_validation(spark, root)
 
 
@@ -94,15 +100,27 @@ def published_validation(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(join(version, "validation")).orderBy(status_order(), "CheckID")
 
 
+def register_published(spark: SparkSession, root: str, cfg: WarehouseConfig = DEFAULT_CONFIG) -> Warehouse:
+    """Make the published tables and reports, and ``employee_history``, queryable by SQL in this session."""
+    wh = open_published(spark, root, cfg)
+    register_reports(wh)
+    history = EmployeeHistoryStore(spark, join(root, "employee_history")).dimension()
+    if history is not None:
+        history.createOrReplaceTempView("employee_history")
+    return wh
+
+
 def open_published(spark: SparkSession, root: str, cfg: WarehouseConfig = DEFAULT_CONFIG) -> Warehouse:
     """The newest published warehouse version, opened for reporting without rebuilding it."""
     version = published_version(spark, root)
     if version is None:
         raise FileNotFoundError(f"no published warehouse version under {root}")
 
+    schemas = {r["name"]: StructType.fromJson(json.loads(r["schema"])) for r in spark.read.parquet(join(version, "schemas")).collect()}
+
     def tables(layer: str) -> dict[str, DataFrame]:
         base = join(version, layer)
-        return {n: spark.read.parquet(join(base, n)) for n in list_names(spark, base) if not n.startswith(("_", "."))}
+        return {n: spark.read.schema(schemas[n]).parquet(join(base, n)) for n in list_names(spark, base) if n in schemas}
 
     landed = tables("landing")
     silver = {k: v for k, v in tables("silver").items() if k.startswith("silver_")}

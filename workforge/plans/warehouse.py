@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from workforge.config import DEFAULT_CONFIG, WarehouseConfig
 from workforge.operators import cleaning, dimensions, facts
 from workforge.operators.dedup import latest_rows
-from workforge.session import join, new_run_dir
+from workforge.session import folder_state, join, new_run_dir, path_exists
 from workforge.sources.landed import read_aliases, read_landed
 from workforge.sources.schemas import FEEDS, FEEDS_BY_NAME
 
@@ -158,16 +158,14 @@ def open_warehouse(spark: SparkSession, data_dir: str, cfg: WarehouseConfig = DE
     """The warehouse built from the landed tables in ``data_dir``.
 
     Built once per Spark application, data folder and configuration, then
-    shared by every job of that session.
+    shared by every job of that session until a file of the folder changes.
     """
-    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir) if "://" not in data_dir else data_dir, cfg.key())
+    place = os.path.abspath(data_dir) if "://" not in data_dir else data_dir
+    key = (spark.sparkContext.applicationId, place, folder_state(spark, data_dir), cfg.key())
     wh = _OPEN.get(key)
     if wh is None:
         landed = read_landed(spark, data_dir)
-        try:
-            aliases = read_aliases(spark, data_dir)
-        except Exception:
-            aliases = None
+        aliases = read_aliases(spark, data_dir) if path_exists(spark, join(data_dir, "name_aliases.parquet")) else None
         wh = build_warehouse(spark, landed, new_run_dir(spark, "warehouse"), cfg, aliases)
         _OPEN[key] = wh
     return wh

@@ -55,6 +55,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def folder_state(spark: SparkSession, path: str) -> str:
+    """Names, sizes and modification times of the files up to two levels below ``path``, as one string."""
+    p, fs = _fs(spark, path)
+    found = []
+    for s in fs.listStatus(p) if fs.exists(p) else []:
+        for f in fs.listStatus(s.getPath()) if s.isDirectory() else [s]:
+            found.append(f"{f.getPath()}|{f.getLen()}|{f.getModificationTime()}")
+    return "\n".join(sorted(found))
+
+
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly below ``path`` (empty when it does not exist)."""
     p, fs = _fs(spark, path)

@@ -21,10 +21,11 @@ from workforge.session import join
 from workforge.sources.schemas import FEEDS, Feed
 
 
-def csv_reader(spark: SparkSession, feed: Feed, multiline: bool = False):
+def csv_reader(spark: SparkSession, feed: Feed, multiline: bool = True):
     r = (
         spark.read.schema(feed.text_schema)
         .option("header", True)
+        .option("enforceSchema", False)  # a file whose header differs from the declared columns is refused
         .option("mode", "PERMISSIVE")
         .option("escape", '"')
         .option("nullValue", None)
@@ -48,11 +49,11 @@ def stamp(spark: SparkSession, raw: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
-def read_feed_files(spark: SparkSession, landing_dir: str, feed: Feed, multiline: bool = False) -> DataFrame:
+def read_feed_files(spark: SparkSession, landing_dir: str, feed: Feed, multiline: bool = True) -> DataFrame:
     return stamp(spark, csv_reader(spark, feed, multiline).csv(landing_dir), feed)
 
 
-def land_feeds(spark: SparkSession, landing_dir: str, table_root: str, multiline: bool = False) -> dict[str, DataFrame]:
+def land_feeds(spark: SparkSession, landing_dir: str, table_root: str, multiline: bool = True) -> dict[str, DataFrame]:
     """Land the four feeds from ``landing_dir`` into ``table_root/<feed>``, replacing them.
 
     Returns the landed tables, read back from where they were written.

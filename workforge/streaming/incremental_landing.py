@@ -5,10 +5,11 @@ incoming folder (oldest first) with the fixed all-text schema. Progress is
 kept in the query's checkpoint, so a restart resumes after the last
 committed micro-batch. Each micro-batch is written by ``foreachBatch`` to
 its own folder ``batch=<id>`` with overwrite, so a batch replayed after a
-failure replaces its own output instead of adding to it. Before writing,
-the batch's files are checked against the names landed by earlier batches
-(a small per-file index), so a file that arrives again under a name already
-landed is not landed a second time.
+failure replaces its own output instead of adding to it. A delivery is a file
+name with its landing time. Before writing, the batch's deliveries are checked
+against those of earlier batches (a small index), and of two copies in one
+batch one is taken, so each delivery lands once; a later file under a name
+already used is a new delivery.
 """
 
 from __future__ import annotations
@@ -21,32 +22,31 @@ from workforge.session import join, list_names
 from workforge.sources.csv_landing import load_time
 from workforge.sources.schemas import FEEDS, Feed
 
-# Names of landed files are broadcast to each batch while there are at most
+# Deliveries are broadcast to each batch while there are at most
 # this many; beyond it the check is a shuffle anti join.
 MAX_BROADCAST_FILE_NAMES = 1_000_000
 
 
-def _landed_names(spark: SparkSession, index_root: str, before_batch: int) -> DataFrame | None:
-    batches = [n for n in list_names(spark, index_root) if n.startswith("batch=")]
-    earlier = [join(index_root, n) for n in batches if int(n.split("=", 1)[1]) < before_batch]
-    if not earlier:
+def _earlier_deliveries(spark: SparkSession, index_root: str, before_batch: int) -> DataFrame | None:
+    if not any(n.startswith("batch=") for n in list_names(spark, index_root)):
         return None
-    return spark.read.parquet(*earlier).select("dw_source_file")
+    index = spark.read.schema("dw_source_file string, dw_load_date timestamp_ntz, batch long").parquet(index_root)
+    return index.where(F.col("batch") < before_batch).select("dw_source_file", "dw_load_date")
 
 
 def _writer(spark: SparkSession, table_root: str, feed: Feed):
     data_root = join(table_root, feed.name)
     index_root = join(table_root, "_landed_files", feed.name)
+    delivery = ["dw_source_file", "dw_load_date"]
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(*feed.columns, "dw_load_date", "dw_source_file")
-        seen = _landed_names(spark, index_root, batch_id)
+        files = batch.groupBy(*delivery).agg(F.min("_path").alias("_path"))
+        seen = _earlier_deliveries(spark, index_root, batch_id)
         if seen is not None:
-            rows = rows.join(sized_broadcast(seen.distinct(), MAX_BROADCAST_FILE_NAMES), "dw_source_file", "left_anti")
-        rows = rows.select(*feed.columns, "dw_load_date", "dw_source_file")
-        rows.write.mode("overwrite").parquet(join(data_root, f"batch={batch_id}"))
-        written = spark.read.parquet(join(data_root, f"batch={batch_id}"))
-        written.select("dw_source_file").distinct().write.mode("overwrite").parquet(join(index_root, f"batch={batch_id}"))
+            files = files.join(sized_broadcast(seen, MAX_BROADCAST_FILE_NAMES), delivery, "left_anti")
+        files.select(*delivery).write.mode("overwrite").parquet(join(index_root, f"batch={batch_id}"))
+        rows = batch.join(sized_broadcast(files.select("_path"), MAX_BROADCAST_FILE_NAMES), "_path", "left_semi")
+        rows.select(*feed.columns, "dw_load_date", "dw_source_file").write.mode("overwrite").parquet(join(data_root, f"batch={batch_id}"))
 
     return write_batch
 
@@ -67,6 +67,8 @@ def land_incremental(
         stream = (
             spark.readStream.schema(feed.text_schema)
             .option("header", True)
+            .option("multiLine", True)
+            .option("enforceSchema", False)
             .option("escape", '"')
             .option("nullValue", None)
             .option("pathGlobFilter", f"{feed.name}_*.csv")
@@ -77,6 +79,7 @@ def land_incremental(
                 *feed.columns,
                 load_time(spark, F.col("_metadata.file_modification_time")).alias("dw_load_date"),
                 F.col("_metadata.file_name").alias("dw_source_file"),
+                F.col("_metadata.file_path").alias("_path"),
             )
         )
         q = (
