@@ -28,10 +28,10 @@ from workforge.llm.components import connected_components
 from workforge.llm.tables import read_table, saved
 from workforge.llm.text_hash import mix, shingle_sets, slices
 
-#: Cells of the count table and bits of the class filter: a fixed bound on what is broadcast (4 MB and 1 MB).
+#: Cells of the count table and bits of each filter: a fixed bound on what is broadcast (4 MB each).
 CELLS = 1 << 22
 BLOCK = 1 << 14
-FILTER_BITS = 1 << 23
+FILTER_BITS = 1 << 25
 
 
 def _fingerprint(tokens: np.ndarray) -> int:
@@ -77,28 +77,50 @@ def _add_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch([pa.array(list(sums), pa.int32()), pa.array(ranks, pa.binary())], names=["block", "counts"])
 
 
-def _prefixes(length: int, percent: int, ranks):
-    """``token, class, size, place, rank``: the shingles, rarest first, of which two linked sets must share one."""
+def _prefix_sets(batch: pa.RecordBatch, length: int, percent: int, table: np.ndarray, seen: set[int]) -> Iterator[tuple[np.ndarray, int, int, int]]:
+    """``prefix, class, size, rank`` of each set that is new to the task: the shingles, rarest first, of which two linked sets must share one."""
+    for tokens in _sets(batch, length):
+        n, name = len(tokens), _fingerprint(tokens)
+        if n and name not in seen:
+            seen.add(name)
+            rank = table[tokens & np.uint64(CELLS - 1)].astype(np.uint64)
+            order = np.argsort((rank << np.uint64(56)) | (tokens >> np.uint64(8)), kind="stable")[: n - -(-percent * n // 100) + 1]
+            yield tokens[order], name, n, -int(rank[order].sum()) * 1000 // len(order)
+
+
+def _prefix_tokens(length: int, percent: int, ranks):
+    """``token, class`` of every prefix."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = ranks.value
+        seen: set[int] = set()
         for batch in batches:
-            out: list[tuple[np.ndarray, int, int, int]] = []
-            for tokens in _sets(batch, length):
-                n = len(tokens)
-                if n:
-                    rank = table[tokens & np.uint64(CELLS - 1)].astype(np.uint64)
-                    order = np.argsort((rank << np.uint64(56)) | (tokens >> np.uint64(8)), kind="stable")[: n - -(-percent * n // 100) + 1]
-                    out.append((tokens[order], _fingerprint(tokens), n, -int(rank[order].sum())))
+            out = list(_prefix_sets(batch, length, percent, ranks.value, seen))
+            if out:
+                names = np.repeat(np.array([x[1] for x in out], dtype=np.int64), [len(x[0]) for x in out])
+                yield pa.record_batch([pa.array(np.concatenate([x[0] for x in out]).view(np.int64)), pa.array(names)], names=["token", "class"])
+
+    return run
+
+
+def _prefixes(length: int, percent: int, ranks, shared):
+    """``token, class, size, place, rank`` of the prefix shingles that the filter lets through."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
+        for batch in batches:
+            out = list(_prefix_sets(batch, length, percent, ranks.value, seen))
             if out:
                 counts = [len(x[0]) for x in out]
+                tokens = np.concatenate([x[0] for x in out])
+                kept = _passes(shared.value, tokens)
+                owner = np.repeat(np.arange(len(out)), counts)[kept]
                 yield pa.record_batch(
                     [
-                        pa.array(np.concatenate([x[0] for x in out]).view(np.int64)),
-                        pa.array(np.repeat(np.array([x[1] for x in out], dtype=np.int64), counts)),
-                        pa.array(np.repeat(np.array([x[2] for x in out], dtype=np.int32), counts)),
-                        pa.array(np.concatenate([np.arange(k, dtype=np.int32) for k in counts])),
-                        pa.array(np.repeat(np.array([x[3] * 1000 // c for x, c in zip(out, counts, strict=True)], dtype=np.int32), counts)),
+                        pa.array(tokens[kept].view(np.int64)),
+                        pa.array(np.array([x[1] for x in out], dtype=np.int64)[owner]),
+                        pa.array(np.array([x[2] for x in out], dtype=np.int32)[owner]),
+                        pa.array(np.concatenate([np.arange(k, dtype=np.int32) for k in counts])[kept]),
+                        pa.array(np.array([x[3] for x in out], dtype=np.int32)[owner]),
                     ],
                     names=["token", "class", "size", "place", "rank"],
                 )
@@ -106,35 +128,49 @@ def _prefixes(length: int, percent: int, ranks):
     return run
 
 
+def _filter_of(hashes: DataFrame):
+    """A broadcast bitmap of the hashes in the only column. When full it lets more through, never less."""
+    position = F.pmod(F.col(hashes.columns[0]), F.lit(FILTER_BITS)) + 1  # bitmap functions count from 1
+    placed = hashes.select(position.alias("at")).groupBy(F.bitmap_bucket_number("at").alias("n"))
+    bits = np.zeros((FILTER_BITS // 32768, 4096), dtype=np.uint8)
+    for row in placed.agg(F.bitmap_construct_agg(F.bitmap_bit_position("at")).alias("bits")).toLocalIterator():
+        bits[row.n - 1] = np.frombuffer(row.bits, dtype=np.uint8)
+    return hashes.sparkSession.sparkContext.broadcast(bits.reshape(-1))
+
+
+def _passes(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    at = (hashes & np.uint64(FILTER_BITS - 1)).astype(np.int64)
+    return (bits[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1
+
+
 def _chosen_sets(length: int, chosen):
     """``class, tokens`` of the sets whose class the filter lets through."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits, seen = chosen.value, set()
+        seen: set[int] = set()
         for batch in batches:
-            out = []
-            for tokens in _sets(batch, length):
-                if len(tokens):
-                    name = _fingerprint(tokens)
-                    at = name % FILTER_BITS
-                    if bits[at >> 3] >> (at & 7) & 1 and name not in seen:
-                        seen.add(name)
-                        out.append((name, tokens))
+            sets = [(_fingerprint(tokens), tokens) for tokens in _sets(batch, length) if len(tokens)]
+            kept = _passes(chosen.value, np.array([x[0] for x in sets], dtype=np.int64).view(np.uint64))
+            out = dict(x for x, k in zip(sets, kept, strict=True) if k and x[0] not in seen)
+            seen.update(out)
             if out:
-                ends = np.cumsum([0, *(len(x[1]) for x in out)]).astype(np.int32)
-                lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([x[1] for x in out]).view(np.int64)))
-                yield pa.record_batch([pa.array([x[0] for x in out], pa.int64()), lists], names=["class", "tokens"])
+                ends = np.cumsum([0, *(len(x) for x in out.values())]).astype(np.int32)
+                lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(list(out.values())).view(np.int64)))
+                yield pa.record_batch([pa.array(list(out), pa.int64()), lists], names=["class", "tokens"])
 
     return run
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (``a``, ``b``) whose sets are similar enough, compared in full."""
+def _linked(pairs: DataFrame, source: DataFrame, length: int, percent: int, name: str) -> DataFrame:
+    """The pairs (``a``, ``b``) whose sets are similar enough, compared in full. Only sets named in a pair are shuffled."""
+    pairs = saved(pairs.distinct(), f"{name}-pairs")
+    chosen = _filter_of(pairs.select(F.explode(F.array("a", "b"))))
+    sets = saved(source.mapInArrow(_chosen_sets(length, chosen), "class long, tokens array<long>").dropDuplicates(["class"]), f"{name}-sets")
     first = sets.select(F.col("class").alias("b"), F.col("tokens").alias("tokens_b"))
     second = sets.select(F.col("class").alias("a"), F.col("tokens").alias("tokens_a"))
     common = F.size(F.array_intersect("tokens_a", "tokens_b"))
     union = F.size("tokens_a") + F.size("tokens_b") - common
-    return pairs.join(first, "b").join(second, "a").where(common * 100 >= union * percent).select("a", "b")
+    return saved(pairs.join(first, "b").join(second, "a").where(common * 100 >= union * percent).select("a", "b"), f"{name}-links")
 
 
 def _may_link(n: Column, i: Column, m: Column, j: Column, percent: int) -> Column:
@@ -166,24 +202,18 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
         ranks[row.block] = np.frombuffer(row.counts, dtype=np.uint8)
     order = spark.sparkContext.broadcast(ranks.reshape(-1))
 
-    prefixes = saved(source.mapInArrow(_prefixes(shingle_words, percent, order), "token long, class long, size int, place int, rank int"), "prefixes")
+    tokens = source.mapInArrow(_prefix_tokens(shingle_words, percent, order), "token long, class long")
+    shared = _filter_of(tokens.groupBy("token").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low != high").select("token"))
+    prefixes = saved(source.mapInArrow(_prefixes(shingle_words, percent, order, shared), "token long, class long, size int, place int, rank int"), "prefixes")
     groups = prefixes.groupBy("token").agg(F.min("class").alias("low"), F.max("class").alias("high"), F.min(F.struct("rank", "class", "size", "place")).alias("centre"))
     groups = groups.where("low != high").select("token", "centre")
     members = saved(prefixes.join(groups, "token").select("token", "class", "size", "place", "centre").distinct(), "prefix-groups")
 
-    position = F.pmod("class", F.lit(FILTER_BITS)) + 1  # bitmap functions count from 1
-    bitmaps = members.select(position.alias("at")).groupBy(F.bitmap_bucket_number("at").alias("n")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("at")).alias("bits"))
-    bits = np.zeros((FILTER_BITS // 32768, 4096), dtype=np.uint8)
-    for row in bitmaps.collect():
-        bits[row.n - 1] = np.frombuffer(row.bits, dtype=np.uint8)
-    chosen = spark.sparkContext.broadcast(bits.reshape(-1))
-    sets = saved(source.mapInArrow(_chosen_sets(shingle_words, chosen), "class long, tokens array<long>").dropDuplicates(["class"]), "chosen-sets")
-
     centre = F.col("centre")
     stars = members.where(
         (F.col("class") != centre["class"]) & _may_link(F.col("size"), F.col("place"), centre["size"], centre["place"], percent)
     ).select(centre["class"].alias("a"), F.col("class").alias("b"))
-    links = saved(_linked(stars.distinct(), sets, percent), "star-links")
+    links = _linked(stars, source, shingle_words, percent, "star")
     found = connected_components(links).withColumnsRenamed({"node": "class"})
 
     placed = members.drop("centre").join(found, "class", "left").withColumn("component", F.coalesce("component", "class"))
@@ -195,8 +225,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
         & (F.col("component") != F.col("component_2"))
         & _may_link(F.col("size"), F.col("place"), F.col("size_2"), F.col("place_2"), percent)
     )
-    more = _linked(rest.select(F.col("class").alias("a"), F.col("class_2").alias("b")).distinct(), sets, percent)
-    final = connected_components(links.union(saved(more, "other-links")))
+    more = _linked(rest.select(F.col("class").alias("a"), F.col("class_2").alias("b")), source, shingle_words, percent, "other")
+    final = connected_components(links.union(more))
 
     classes = own.where("n_shingles > 0").groupBy("class").agg(F.min("doc_id").alias("first_id"))
     classes = classes.join(final, classes["class"] == final.node, "left").select("class", "first_id", F.coalesce("component", "class").alias("component"))
