@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from workforge.operators.dedup import kept_rows_report
 from workforge.operators import dimensions, facts, names
 from workforge.operators.survey_period import dedup_survey_period as _dedup_survey_period
-from workforge.plans import audit, kpis, measures, quality, reports, validation
+from workforge.plans import audit, kpis, measures, movements, quality, reports, validation
 from workforge.plans import employee_history as history
 from workforge.session import join
 from workforge.plans.warehouse import GOLD_TABLES, SILVER_TABLES, Warehouse, open_warehouse
@@ -59,6 +59,7 @@ def _report(name: str):
         or kpis.KPIS.get(name)
         or validation.VALIDATION.get(name)
         or quality.QUALITY.get(name)
+        or movements.MOVEMENTS.get(name)
         or audit.AUDIT[name]
     )
 
@@ -138,6 +139,8 @@ dq_text_lengths = _report("dq_text_lengths")
 dq_constraints = _report("dq_constraints")
 load_audit = _report("load_audit")
 quarantine_rejected_rows = _report("quarantine_rejected_rows")
+requisition_backlog = _report("requisition_backlog")
+hire_cohort_retention = _report("hire_cohort_retention")
 
 
 def dedup_latest_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -241,6 +244,12 @@ def headcount_by_manager_version(spark: SparkSession, data_dir: str) -> DataFram
     return history.headcount_by_manager_version(snapshot_by_version(spark, data_dir))
 
 
+def headcount_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly headcount change per standard department, split into joiners, leavers and transfers."""
+    wh = warehouse(spark, data_dir)
+    return movements.headcount_bridge(wh, snapshot_by_version(spark, data_dir), _aliases(wh))
+
+
 def attrition_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Voluntary-attrition risk score and band of every employee active on the reporting date."""
     from workforge.plans import risk
