@@ -1,9 +1,9 @@
 """Load audit and quarantine: where landed rows went.
 
 ``load_audit`` counts rows into and out of every clean table and fact.
-``quarantine_rejected_rows`` lists each landed row that did not reach the
-clean tables, with the first reason that applies, so it can be sent back to
-the source. Landed rows = clean rows + quarantined rows, per feed.
+``quarantine_tables`` writes each landed row that did not reach the clean
+tables as it came, with the first reason that applies, so it can be sent back
+to the source. Landed rows = clean rows + quarantined rows, per feed.
 """
 
 from __future__ import annotations
@@ -15,7 +15,8 @@ from workforge.functions.dates import QUARTER_LABEL, iso_date
 from workforge.functions.text import match_key
 from workforge.operators.dedup import latest_rows
 from workforge.operators.joins import lookup_join
-from workforge.plans.warehouse import Warehouse
+from workforge.plans.warehouse import Warehouse, publish_layer
+from workforge.session import join
 from workforge.sources.schemas import FEEDS, Feed
 
 
@@ -63,39 +64,31 @@ def _kept_row_reason(feed: Feed) -> Column:
 
 
 def quarantined(landed: DataFrame, feed: Feed, max_rows: int, kept_rows: DataFrame | None = None) -> DataFrame:
-    """Landed rows of one feed that the cleaner leaves out, one row per landed row.
+    """Landed rows of one feed that the cleaner leaves out, one for each landed row.
 
-    Exact repeats are first counted per distinct row (a partial aggregate, so
-    a much-repeated line is collapsed map-side); each distinct row is then
-    compared with the row kept for its key and re-expanded to one output row
-    per landed copy that is not the kept one.
+    All source columns are unchanged; ``record_key`` and ``reason`` are added.
+    Rows are compared with the row kept for their key by load time, file and a
+    64-bit hash of the values. Only exact copies of kept rows are counted,
+    combined map-side; rows without a key take no part in the join.
     """
     cols = [*feed.columns, "dw_load_date", "dw_source_file"]
-    groups = landed.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
     key = F.trim(F.col(feed.key))
     blank = key.isNull() | (key == "")
-    kept = (kept_rows if kept_rows is not None else latest_rows(landed, feed)).select(
-        match_key(feed.key).alias("_k"), *[F.col(c).alias(f"_kept_{c}") for c in cols], _kept_row_reason(feed).alias("_why")
-    )
-    g = groups.withColumn("_k", F.when(~blank, match_key(feed.key)))
-    j = lookup_join(g, kept, "_k", "left", max_rows)
-    same = F.lit(True)
-    for c in cols:
-        same = same & F.col(c).eqNullSafe(F.col(f"_kept_{c}"))
-    superseded = F.when(same, F.col("_n") - 1).otherwise(F.col("_n"))
-    entries = F.array(
-        F.struct(F.lit("blank_key").alias("reason"), F.when(blank, F.col("_n")).otherwise(0).alias("n")),
-        F.struct(F.lit("superseded").alias("reason"), F.when(~blank, superseded).otherwise(0).alias("n")),
-        F.struct(F.col("_why").alias("reason"), F.when(~blank & same & F.col("_why").isNotNull(), 1).otherwise(0).alias("n")),
-    )
-    per = j.select(
-        F.lit(feed.name).alias("feed"),
-        F.when(~blank, key).alias("record_key"),
-        "dw_load_date",
-        "dw_source_file",
-        F.explode(entries).alias("e"),
-    ).where(F.col("e.n") > 0)
-    return expand_copies(per.select("feed", "record_key", "dw_load_date", "dw_source_file", "e.reason", "e.n"))
+    kept = (kept_rows if kept_rows is not None else latest_rows(landed, feed)).withColumn("_k", match_key(feed.key))
+    values = F.xxhash64(*[F.coalesce(F.col(c), F.lit("\0")) for c in feed.columns])
+    version = F.struct("dw_load_date", "dw_source_file", values.alias("values"))
+
+    named = landed.where(~blank).select(*cols, match_key(feed.key).alias("_k"), version.alias("_own"))
+    compared = lookup_join(named, kept.select("_k", version.alias("_kept")), "_k", "left", max_rows)
+    same = F.col("_own").eqNullSafe(F.col("_kept"))
+    copies = compared.where(same).groupBy("_k").agg((F.count(F.lit(1)) - 1).alias("n")).where("n > 0")
+
+    superseded = F.lit("superseded").alias("reason")
+    without_key = landed.where(blank).select(*cols, F.lit(None).cast("string").alias("record_key"), F.lit("blank_key").alias("reason"))
+    older = compared.where(~same).select(*cols, key.alias("record_key"), superseded)
+    repeated = expand_copies(kept.join(copies, "_k").select(*cols, "record_key", superseded, "n"))
+    unusable = kept.select(*cols, "record_key", _kept_row_reason(feed).alias("reason")).where("reason is not null")
+    return without_key.unionByName(older).unionByName(repeated).unionByName(unusable)
 
 
 COPY_CHUNK = 10_000
@@ -113,19 +106,24 @@ def expand_copies(groups: DataFrame, chunk: int = COPY_CHUNK) -> DataFrame:
     chunks = groups.select(
         "*", F.explode(F.sequence(F.lit(0).cast("long"), ((n - 1) / chunk).cast("long"))).alias("_c")
     ).withColumn("_len", F.least(F.lit(chunk).cast("long"), n - F.col("_c") * chunk))
-    spread = chunks.repartition(F.xxhash64("feed", "record_key", "dw_source_file", "dw_load_date", "reason", "_c"))
-    return spread.select(
-        "feed",
-        "record_key",
-        "dw_load_date",
-        "dw_source_file",
-        "reason",
-        F.explode(F.sequence(F.lit(1), F.col("_len").cast("int"))).alias("_copy"),
-    ).drop("_copy")
+    spread = chunks.repartition(F.xxhash64("record_key", "_c"))
+    copy = F.explode(F.sequence(F.lit(1), F.col("_len").cast("int"))).alias("_copy")
+    return spread.select(*[c for c in groups.columns if c != "n"], copy).drop("_copy")
+
+
+def quarantine_tables(wh: Warehouse) -> dict[str, DataFrame]:
+    """The quarantine of each feed, written beside the clean tables with all source columns."""
+    tables = wh.memo.get("quarantine")
+    if tables is None:
+        rows = {f.name: quarantined(wh.landed[f.name], f, wh.cfg.broadcast_max_rows, wh.latest_rows(f.name)) for f in FEEDS}
+        tables = wh.memo["quarantine"] = publish_layer(wh.spark, rows, join(wh.root, "quarantine"))
+    return tables
 
 
 def quarantine_rejected_rows(wh: Warehouse) -> DataFrame:
-    parts = [quarantined(wh.landed[f.name], f, wh.cfg.broadcast_max_rows, wh.latest_rows(f.name)) for f in FEEDS]
+    """Key, load time, file and reason of every quarantined row of all feeds."""
+    columns = ["record_key", "dw_load_date", "dw_source_file", "reason"]
+    parts = [table.select(F.lit(name).alias("feed"), *columns) for name, table in quarantine_tables(wh).items()]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -133,5 +131,3 @@ def quarantine_rejected_rows(wh: Warehouse) -> DataFrame:
 
 
 AUDIT = {"load_audit": load_audit, "quarantine_rejected_rows": quarantine_rejected_rows}
-
-
