@@ -68,3 +68,21 @@ def test_filters_and_unreachable_attributes(wh):
     toronto = measures_at(wh, ["headcount"], by=["Year"], filters={"Year": 2024, "LocationName": "Toronto"}).first()
     every = measures_at(wh, ["applicants"], by=["Year"], filters={"Year": 2024}).first()
     assert rows[0].headcount == toronto.headcount and rows[0].applicants == every.applicants
+
+
+def test_location_and_level_against_the_snapshot(spark, data_root, wh):
+    rows = jobs.workforce_by_location_and_level(spark, os.path.join(data_root, "sf0.001")).collect()
+    places = {r.LocationSK: r.LocationName for r in wh.gold["dim_location"].collect()}
+    levels = {r.JobLevelSK: r.LevelName for r in wh.gold["dim_job_level"].collect()}
+    hires, last = {}, {}
+    for r in wh.gold["fact_employee_snapshot"].collect():
+        cell = (places[r.LocationSK], levels[r.JobLevelSK], r.DateSK // 10000)
+        hires[cell] = hires.get(cell, 0) + r.NewHireFlag
+        months = last.setdefault(cell, {})
+        months[r.DateSK] = months.get(r.DateSK, 0) + r.HeadcountFlag
+    got = {(r.LocationName, r.LevelName, r.Year): r for r in rows}
+    assert len(got) == len(rows)
+    assert max(year for _, _, year in got) <= wh.cfg.calendar_end.year
+    for cell, n in hires.items():
+        assert got[cell].new_hires == n
+        assert got[cell].current_headcount == last[cell][max(last[cell])]

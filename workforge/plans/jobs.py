@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from workforge.operators.dedup import kept_rows_report
 from workforge.operators import dimensions, facts, names
 from workforge.operators.survey_period import dedup_survey_period as _dedup_survey_period
-from workforge.plans import audit, kpis, measures, movements, quality, reports, validation
+from workforge.plans import audit, kpis, measure_library, measures, movements, quality, reports, validation
 from workforge.plans import employee_history as history
 from workforge.session import join
 from workforge.plans.warehouse import GOLD_TABLES, SILVER_TABLES, Warehouse, open_warehouse
@@ -250,6 +250,15 @@ def headcount_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     return movements.headcount_bridge(wh, snapshot_by_version(spark, data_dir), _aliases(wh))
 
 
+def workforce_by_location_and_level(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly headcount, movements, tenure and voluntary attrition per location and job level, with the year before."""
+    names = [
+        "current_headcount", "headcount_growth", "new_hires", "terminations", "avg_tenure_years",
+        "voluntary_attrition", "attrition_py",
+    ]
+    return measure_library.measures_at(warehouse(spark, data_dir), names, by=["LocationName", "LevelName", "Year"])
+
+
 def attrition_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Voluntary-attrition risk score and band of every employee active on the reporting date."""
     from workforge.plans import risk

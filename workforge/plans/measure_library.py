@@ -41,6 +41,21 @@ ATTRIBUTES = {
     "survey": {"Year", "Quarter", "Month", "DepartmentName", "EmployeeID"},
 }
 
+#: Table and date key of each fact.
+FACTS = {
+    "snapshot": ("fact_employee_snapshot", "DateSK"),
+    "recruitment": ("fact_recruitment", "AppliedDateSK"),
+    "survey": ("fact_survey", "SurveyDateSK"),
+}
+#: Table and key of each attribute that a fact does not hold itself.
+LOOKUPS = {
+    "DepartmentName": ("dim_department", "DepartmentSK"),
+    "LocationName": ("dim_location", "LocationSK"),
+    "LevelName": ("dim_job_level", "JobLevelSK"),
+    "SourceName": ("dim_recruitment_source", "SourceSK"),
+    "EmployeeID": ("dim_employee", "EmployeeSK"),
+}
+
 
 def _calendar(midx: Column) -> list[Column]:
     """Year, Quarter and Month from a month index ``year*12 + month - 1``."""
@@ -55,26 +70,20 @@ def _midx(sk: str) -> Column:
     return y * 12 + m - 1
 
 
-def fact_frame(wh: Warehouse, fact: str, shift_months: int = 0) -> DataFrame:
-    """The fact with its slicing attributes, its months moved forward by ``shift_months``."""
-    g = wh.gold
-    if fact == "snapshot":
-        f = g["fact_employee_snapshot"]
-        f = f.join(g["dim_department"], "DepartmentSK").join(g["dim_location"], "LocationSK").join(g["dim_job_level"], "JobLevelSK")
-        f = f.join(g["dim_employee"].select("EmployeeSK", "EmployeeID"), "EmployeeSK")
-        midx = _midx("DateSK") + shift_months
-        return f.select("*", midx.alias("_midx"), *_calendar(midx))
-    if fact == "recruitment":
-        f = g["fact_recruitment"].join(g["dim_department"], "DepartmentSK").join(g["dim_recruitment_source"], "SourceSK")
-        midx = _midx("AppliedDateSK") + shift_months
-        return f.select("*", midx.alias("_midx"), *_calendar(midx))
-    if fact == "survey":
-        f = g["fact_survey"].join(g["dim_department"], "DepartmentSK").join(
-            g["dim_employee"].select("EmployeeSK", "EmployeeID"), "EmployeeSK"
-        )
-        midx = _midx("SurveyDateSK") + shift_months
-        return f.select("*", midx.alias("_midx"), *_calendar(midx))
-    raise ValueError(fact)
+def fact_frame(wh: Warehouse, fact: str, attributes: set[str], shift_months: int = 0) -> DataFrame:
+    """The fact with its calendar columns and the other ``attributes`` asked for.
+
+    Months are moved forward by ``shift_months``; those that leave the
+    calendar are dropped, since no cell exists there.
+    """
+    table, date_key = FACTS[fact]
+    f = wh.gold[table]
+    for name in sorted(attributes & LOOKUPS.keys()):
+        dimension, key = LOOKUPS[name]
+        f = f.join(wh.gold[dimension].select(key, name), key)
+    midx = _midx(date_key) + shift_months
+    end = wh.cfg.calendar_end
+    return f.select("*", midx.alias("_midx"), *_calendar(midx)).where(F.col("_midx") <= end.year * 12 + end.month - 1)
 
 
 def _snapshot_cells(frame: DataFrame, by: list[str]) -> DataFrame:
@@ -174,7 +183,7 @@ DERIVED = {
 
 
 def _cells(wh: Warehouse, fact: str, shift: int, by: list[str], filters: dict) -> DataFrame:
-    frame = fact_frame(wh, fact, shift)
+    frame = fact_frame(wh, fact, ATTRIBUTES[fact] & {*by, *filters}, shift)
     for attr, allowed in filters.items():
         if attr in ATTRIBUTES[fact]:
             values = allowed if isinstance(allowed, (list, tuple, set)) else [allowed]
