@@ -85,8 +85,8 @@ def fact_employee_snapshot(employees: DataFrame, cfg: WarehouseConfig) -> DataFr
 def fact_recruitment(candidates: DataFrame, requisitions: DataFrame, cfg: WarehouseConfig) -> DataFrame:
     """One row per application with cumulative stage flags and time to fill.
 
-    Only hired applications need their requisition, so only they are joined
-    to it; the other rows skip the join (a NULL lookup key would otherwise
+    Only hired applications that name a requisition are joined to it; the
+    other rows skip the join (a NULL lookup key would otherwise
     send them all to one shuffle partition).
     """
     stage = F.col("furthest_stage")
@@ -100,10 +100,11 @@ def fact_recruitment(candidates: DataFrame, requisitions: DataFrame, cfg: Wareho
         F.lower("req_id").alias("_fill_key"),
         F.datediff("closed_date", "opened_date").cast("int").alias("TimeToFillDays"),
     )
+    has_requisition = hired & F.col("req_id").isNotNull()
     filled = lookup_join(
-        staged.where(hired).withColumn("_fill_key", F.lower("req_id")), reqs, "_fill_key", "left", cfg.broadcast_max_rows
+        staged.where(has_requisition).withColumn("_fill_key", F.lower("req_id")), reqs, "_fill_key", "left", cfg.broadcast_max_rows
     ).drop("_fill_key")
-    others = staged.where(~hired).withColumn("TimeToFillDays", F.lit(None).cast("int"))
+    others = staged.where(~has_requisition).withColumn("TimeToFillDays", F.lit(None).cast("int"))
     joined = filled.unionByName(others)
     return joined.select(
         F.col("candidate_id").alias("CandidateID"),
