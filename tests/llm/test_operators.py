@@ -157,6 +157,14 @@ def test_contamination_matches_scan(spark, docs, empty):
     assert contamination(empty, spark.createDataFrame(items, "item_id long, text string")).count() == 0
 
 
+def test_contamination_of_repeated_rows(spark):
+    leaked = " ".join(f"word{i}" for i in range(12))
+    rows = [(1, leaked), (2, leaked), (2, leaked), (3, leaked), (3, leaked), (3, leaked), (4, "word3 alone"), (4, "word3 alone")]
+    items = spark.createDataFrame([(1, leaked)], "item_id long, text string")
+    got = contamination(spark.createDataFrame(rows, "doc_id long, text string"), items).collect()
+    assert sorted((r.doc_id, r.n_hit) for r in got) == [(i, 12 if t == leaked else 0) for i, t in rows]
+
+
 def test_chats_read_back(spark):
     # Made-up conversations, some with control strings and broken turn order.
     chats = {

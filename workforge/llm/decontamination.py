@@ -85,8 +85,9 @@ def phrase_matches(postings: DataFrame, windows: DataFrame, anchors: DataFrame)
     alike = F.transform(held, F.lower) == F.transform("terms", F.lower)
     equal = F.transform(held, lambda w: F.translate(w, UPPER, LOWER)) == F.col("terms")
     verified = shifted.join(_sized(terms, terms.count()), "window_id").where(alike & equal)
-    lists = verified.groupBy(*place, "size").agg(F.count("*").alias("lists"))
-    return lists.where(F.col("lists") == F.least("size", F.lit(2))).select(*place, "size")
+    # Repeated rows give equal postings, so the lists that meet are told by their offsets, not counted.
+    lists = verified.groupBy(*place, "size").agg(F.min("offset").alias("one"), F.max("offset").alias("other"))
+    return lists.where("size = 1 or one != other").select(*place, "size")
 
 
 def proximity_matches(postings: DataFrame, anchors: DataFrame, slop: int = 5) -> DataFrame:
