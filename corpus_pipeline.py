@@ -22,10 +22,16 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates (five-word shingles, similarity 0.8): the one with the smallest id."""
-    groups = near_duplicate_groups(docs, shingle_words=5, percent=80)
-    first = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi")
+    """One row of each group of near duplicates (five-word shingles, similarity 0.8): the one with the smallest id.
+
+    Rows are told apart by a key of their own, so ids may repeat or be missing;
+    a row without an id stays only if its whole group has none.
+    """
+    key = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.monotonically_increasing_id().alias("row"))
+    keyed = saved(docs.withColumn("_key", key), "keyed-rows")  # written, as the numbers may differ when made again
+    groups = near_duplicate_groups(keyed, shingle_words=5, percent=80, id_col="_key")
+    first = groups.where("doc_id.row = component_id.row").select(F.col("doc_id.row").alias("_row"))
+    return keyed.join(first, F.col("_key.row") == F.col("_row"), "left_semi").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

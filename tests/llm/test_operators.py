@@ -233,3 +233,10 @@ def test_pipeline_stages_keep_the_columns(spark, docs, tmp_path):
     last = corpus_pipeline.STAGES[-1][1](spark, plain, str(tmp_path))
     assert last.count() == plain.count() > 0
     assert 12 not in {r.doc_id for r in last.collect()}
+
+
+def test_one_row_of_each_near_duplicate_group_stays(spark, tmp_path):
+    text = lambda name: " ".join(f"{name}{i}" for i in range(60))
+    rows = [(None, text("a")), (None, text("b")), (None, text("b")), (5, text("c")), (5, text("c")), (5, text("c") + " end"), (5, text("d")), (None, text("e")), (7, text("e")), (6, text("e"))]
+    kept = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string").repartition(3), str(tmp_path)).collect()
+    assert sorted((r.text[0], r.doc_id) for r in kept) == [("a", None), ("b", None), ("c", 5), ("d", 5), ("e", 6)]
