@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from workforge.llm.chat_format import format_chats, formatted_digests, read_turns
-from workforge.llm.decontamination import contamination
+from workforge.llm.decontamination import contamination, document_contamination
 from workforge.llm.mixing import capped_targets, cycling_weights, mix_sources
 from workforge.llm.quality_net import score_documents as score_quality
 from workforge.llm.quality_net import train as train_quality
@@ -165,6 +165,14 @@ def test_contamination_of_repeated_rows(spark):
     assert sorted((r.doc_id, r.n_hit) for r in got) == [(i, 12 if t == leaked else 0) for i, t in rows]
 
 
+def test_documents_without_id_are_judged(spark, tmp_path):
+    leaked = " ".join(f"word{i}" for i in range(12))
+    spark.createDataFrame([(None, leaked), (None, "clean"), (1, leaked)], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(1, leaked)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    got = document_contamination(spark, str(tmp_path)).collect()
+    assert sorted((r.n_words, r.doc_id or 0, r.n_hit, r.contaminated) for r in got) == [(1, 0, 0, False), (12, 0, 12, True), (12, 1, 12, True)]
+
+
 def test_chats_read_back(spark):
     # Made-up conversations, some with control strings and broken turn order.
     chats = {

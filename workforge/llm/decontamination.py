@@ -136,7 +136,7 @@ def document_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     leaks = find_leaks(docs, read_table(spark, data_dir, "benchmark"))
     counted = docs.select("doc_id", F.xxhash64("text").alias("hash"), F.size(_text_words("text")).cast("long").alias("n_words"))
-    joined = counted.join(leaks, (F.col("doc_id") == F.col("doc")) & (F.col("hash") == F.col("text_hash")), "left")
+    joined = counted.join(leaks, F.col("doc_id").eqNullSafe(F.col("doc")) & (F.col("hash") == F.col("text_hash")), "left")
     n_hit = F.coalesce("n_hit", F.lit(0)).cast("long")
     names = F.coalesce("items", F.array().cast("array<string>"))
     return joined.select(
