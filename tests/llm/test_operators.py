@@ -165,6 +165,27 @@ def test_contamination_of_repeated_rows(spark):
     assert sorted((r.doc_id, r.n_hit) for r in got) == [(i, 12 if t == leaked else 0) for i, t in rows]
 
 
+def test_reworded_passages_match_scan(spark):
+    r = random.Random(8)
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    item = r.choices(letters, k=10)
+    texts = [r.choices(letters, k=r.randint(0, 40)) for _ in range(60)] + [item, ["x", *item[::-1]], ["once"], ["twice", "twice"]]
+    items = [(1, item), (2, ["twice", "twice"]), (3, r.choices(letters, k=4)), (4, ["once"])]
+    counts = Counter(w for t in texts for w in t)
+    expected = {i: set() for i in range(len(texts))}
+    for name, terms in items:
+        rare = sorted((counts[w], w, offset) for offset, w in enumerate(terms))[:2]
+        for i, t in enumerate(texts):
+            places = [[(p, p - offset) for p, w in enumerate(t) if w == term] for _, term, offset in rare]
+            if len(rare) == 2 and any(p != q and abs(a - b) <= 5 for p, a in places[0] for q, b in places[1]):
+                expected[i].add(str(name))
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    table = spark.createDataFrame([(i, " ".join(t)) for i, t in items], "item_id long, text string")
+    got = contamination(docs, table).collect()
+    assert {x.doc_id: x.near_items for x in got} == {i: sorted(e) for i, e in expected.items()}
+    assert any(x.near_items and not x.n_hit for x in got)
+
+
 def test_documents_without_id_are_judged(spark, tmp_path):
     leaked = " ".join(f"word{i}" for i in range(12))
     spark.createDataFrame([(None, leaked), (None, "clean"), (1, leaked)], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")

@@ -93,46 +93,54 @@ def phrase_matches(postings: DataFrame, windows: DataFrame, anchors: DataFrame)
 def proximity_matches(postings: DataFrame, anchors: DataFrame, slop: int = 5) -> DataFrame:
     """``doc, text_hash, window_id, start``: where a window's two rarest terms stand at most ``slop`` words off their distance.
 
-    Finds reworded passages that ``phrase_matches`` does not.
+    Finds reworded passages that ``phrase_matches`` does not, besides those
+    that stand word for word. Windows of one word have no distance and no
+    match. The second term is looked up around the first, so ``postings`` must
+    reach ``slop`` words beyond the window.
     """
-    shifted = _shifted(postings, anchors).select("doc", "text_hash", "window_id", "start", "rarity")
-    cell = F.floor(F.col("start") / (slop + 1))
-    left = shifted.where("rarity = 1").withColumn("cell", cell)
-    right = shifted.where("rarity = 2").select("doc", "text_hash", "window_id", F.col("start").alias("other"), F.explode(F.array(cell - 1, cell, cell + 1)).alias("cell"))
-    near = left.join(right, ["doc", "text_hash", "window_id", "cell"]).where(F.abs(F.col("start") - F.col("other")) <= slop)
+    second = anchors.where("rarity = 2").select("window_id", F.col("term").alias("other"), F.col("offset").alias("other_offset"))
+    pairs = anchors.where("rarity = 1").join(second, "window_id")
+    due = F.col("start") + F.col("other_offset")
+    held = lambda p: (p != F.col("position")) & (F.lower(F.get("around", p - F.col("first"))) == F.col("other"))
+    near = _shifted(postings, pairs).where(F.exists(F.sequence(due - slop, due + slop), held))
     return near.select("doc", "text_hash", "window_id", "start").distinct()
 
 
-def find_leaks(docs: DataFrame, items: DataFrame, length: int = 10, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc, text_hash, n_hit, items``: documents that hold a window of an item, the words inside, and the items' ids.
+def find_leaks(docs: DataFrame, items: DataFrame, length: int = 10, id_col: str = "doc_id", text_col: str = "text", slop: int = 5) -> DataFrame:
+    """``doc, text_hash, n_hit, items, near_items``: documents that hold a window of an item, the words inside, and the items' ids.
 
-    Documents are told apart by id and text, so rows that share an id are
-    judged each by its own text. Documents without matches have no row; empty
-    tables give none.
+    ``near_items`` are the items with a proximity match; a document with
+    nothing else has ``n_hit`` 0. Documents are told apart by id and text, so
+    rows that share an id are judged each by its own text. Documents without
+    matches have no row; empty tables give none.
     """
     windows = saved(item_windows(items, length), "windows")
     anchors = saved(rarest_terms(docs, windows, text_col=text_col), "anchors")
-    postings = build_postings(docs, anchors.select("term").distinct(), length - 1, id_col, text_col)
+    postings = build_postings(docs, anchors.select("term").distinct(), length - 1 + slop, id_col, text_col)
     matches = saved(phrase_matches(postings, windows, anchors), "matches")
     key = ["doc", "text_hash"]
     inside = matches.select(*key, F.explode(F.sequence("start", F.col("start") + F.col("size") - 1)).alias("place")).distinct()
-    owners = windows.select("window_id", F.explode("items").alias("item"))
-    named = matches.select(*key, "window_id").distinct().join(_sized(owners, owners.count()), "window_id")
-    hits = inside.groupBy(*key).agg(F.count("*").alias("n_hit"))
-    names = named.groupBy(*key).agg(F.sort_array(F.collect_set(F.col("item").cast("string"))).alias("items"))
-    return hits.join(names.withColumnsRenamed({"doc": "_doc", "text_hash": "_hash"}), F.col("doc").eqNullSafe(F.col("_doc")) & F.col("text_hash").eqNullSafe(F.col("_hash")), "left").select(*key, "n_hit", F.coalesce("items", F.array().cast("array<string>")).alias("items"))
+    hits = inside.groupBy(*key).agg(F.count("*").alias("n_hit")).withColumnsRenamed({"doc": "_doc", "text_hash": "_hash"})
+    found = matches.select(*key, "window_id", F.lit(False).alias("near")).union(proximity_matches(postings, anchors, slop).select(*key, "window_id", F.lit(True)))
+    owners = windows.select("window_id", F.explode_outer("items").alias("item"))
+    named = found.distinct().join(_sized(owners, owners.count()), "window_id").withColumn("item", F.col("item").cast("string"))
+    ids = lambda chosen: F.sort_array(F.collect_set(F.when(chosen, F.col("item"))))
+    names = named.groupBy(*key).agg(ids(~F.col("near")).alias("items"), ids(F.col("near")).alias("near_items"))
+    same = F.col("doc").eqNullSafe(F.col("_doc")) & F.col("text_hash").eqNullSafe(F.col("_hash"))
+    return names.join(hits, same, "left").select(*key, F.coalesce("n_hit", F.lit(0)).alias("n_hit"), "items", "near_items")
 
 
 def contamination(docs: DataFrame, items: DataFrame, length: int = 10, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """All rows and columns of ``docs`` with ``n_hit`` (0 for clean documents) and ``items``."""
+    """All rows and columns of ``docs`` with ``n_hit`` (0 for documents without an exact match), ``items`` and ``near_items``."""
     leaks = find_leaks(docs, items, length, id_col, text_col)
     same = F.col(id_col).eqNullSafe(F.col("doc")) & F.xxhash64(text_col).eqNullSafe(F.col("text_hash"))
-    joined = docs.drop("n_hit", "items", "doc", "text_hash").join(leaks, same, "left").drop("doc", "text_hash")
-    return joined.withColumns({"n_hit": F.coalesce("n_hit", F.lit(0)).cast("long"), "items": F.coalesce("items", F.array().cast("array<string>"))})
+    joined = docs.drop("n_hit", "items", "near_items", "doc", "text_hash").join(leaks, same, "left").drop("doc", "text_hash")
+    none = F.array().cast("array<string>")
+    return joined.withColumns({"n_hit": F.coalesce("n_hit", F.lit(0)).cast("long"), "items": F.coalesce("items", none), "near_items": F.coalesce("near_items", none)})
 
 
 def document_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of each document lie inside benchmark passages, and of which items."""
+    """How many words of each document lie inside benchmark passages, of which items, and the items with a passage that may be reworded."""
     docs = read_table(spark, data_dir, "documents")
     leaks = find_leaks(docs, read_table(spark, data_dir, "benchmark"))
     counted = docs.select("doc_id", F.xxhash64("text").alias("hash"), F.size(_text_words("text")).cast("long").alias("n_words"))
@@ -146,4 +154,5 @@ def document_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size(names).cast("long").alias("n_items"),
         F.sha2(F.array_join(names, ",").cast("binary"), 256).alias("items_sha256"),
         (n_hit > 0).alias("contaminated"),
+        F.coalesce("near_items", F.array().cast("array<string>")).alias("near_items"),
     )
