@@ -121,6 +121,16 @@ def test_shards_hold_every_row_once(docs, empty):
     assert shuffle_into_shards(empty, 7).count() == 0
 
 
+def test_copies_of_a_row_spread_over_the_shuffled_order(spark):
+    rows = [(i, f"text {i}") for i in range(1500)] + [(None, "copied")] * 1100
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    got = shuffle_into_shards(table, 7, bucket_bytes=4000).collect()
+    assert Counter((r.doc_id, r.text) for r in got) == Counter(rows)
+    places = sorted(r.slot * 7 + r.shard for r in got if r.doc_id is None)
+    assert places[0] < 200 and places[-1] > 2400
+    assert max(b - a for a, b in zip(places, places[1:], strict=False)) < 200
+
+
 def test_targets_stop_at_the_cap():
     assert capped_targets({0: 10, 1: 90}, {0: 9.0, 1: 1.0}, 3) == {0: 30.0, 1: 70.0}
     assert capped_targets({0: 0}, {0: 1.0}, 3) == {0: 0.0}
