@@ -7,6 +7,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,6 +15,7 @@ import corpus_pipeline
 from workforge.llm.chat_format import format_chats, formatted_digests, read_turns
 from workforge.llm.decontamination import contamination, document_contamination
 from workforge.llm.mixing import capped_targets, cycling_weights, mix_sources
+from workforge.llm.quality_net import ByteNet
 from workforge.llm.quality_net import score_documents as score_quality
 from workforge.llm.quality_net import train as train_quality
 from workforge.llm.quality_rules import judge, keep_good
@@ -246,6 +248,17 @@ def test_quality_on_held_out_texts(spark, docs):
     assert all(0 <= s.score <= 1 for s in score_quality(docs, net).collect())
 
 
+def test_quality_filters_see_every_byte():
+    r, net = np.random.default_rng(3), ByteNet.fresh()
+    for size in (0, 5, 130, 700):
+        raw = r.integers(1, 256, size).astype(np.uint8)
+        x = net.embedding[np.concatenate((raw, np.zeros(16, np.uint8)))]
+        top = np.max([x[p : p + 8].reshape(-1) @ net.filters for p in range(size + 1)], axis=0)
+        expected = 1 / (1 + np.exp(-(np.maximum(top + net.bias, 0) @ net.weights + net.offset)))
+        data = np.concatenate((raw, raw[:3]))
+        assert net.score(data, np.array([0, size, len(data)]))[0] == pytest.approx(expected, abs=1e-5)
+
+
 def test_url_rules_and_trees(spark):
     urls = ["http://A.Example.com/en/1?x=1", "https://www.example.com/en/", "x://b.net/es/2#t", "http://b.net", None, "no url", "http://notexample.com/en/"]
     rows = match_rules(split_url(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")))

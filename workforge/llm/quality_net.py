@@ -21,8 +21,8 @@ from workforge.llm.tables import read_table
 from workforge.llm.text_hash import slices
 
 WIDTH, DEPTH, FILTERS = 8, 8, 24
-#: Windows start every STEP bytes. A chunk is BLOCKS blocks of BLOCK bytes and overlaps the next by one block.
-STEP, BLOCK, BLOCKS = 4, 128, 8
+#: A chunk is BLOCKS blocks of BLOCK bytes and overlaps the next by one block. PIECE blocks are filtered at a time.
+BLOCK, BLOCKS, PIECE = 128, 8, 256
 
 
 @dataclass
@@ -39,66 +39,86 @@ class ByteNet:
         normal = lambda *shape, by=1.0: (r.standard_normal(shape) * by).astype(np.float32)
         return cls(normal(256, DEPTH, by=0.5), normal(WIDTH * DEPTH, FILTERS, by=0.15), np.zeros(FILTERS, np.float32), normal(FILTERS, by=0.1), 0.0)
 
-    def responses(self, data: np.ndarray) -> np.ndarray:
-        """Filter responses of windows at every STEP bytes: (len(data) / WIDTH, WIDTH / STEP, FILTERS). ``data`` fills whole blocks."""
+    def block_tops(self, data: np.ndarray, last: np.ndarray, places: bool = False) -> tuple[np.ndarray, np.ndarray | None]:
+        """Each filter's largest response in every block, over windows at every byte, and on request where it starts.
+
+        ``data`` fills whole blocks; ``last`` marks the last block of each text, whose windows stay inside.
+        """
         data = np.concatenate((data, np.zeros(WIDTH, np.uint8)))
-        x = self.embedding[data]
-        shifted = [x[s : s + len(data) - WIDTH].reshape(-1, WIDTH * DEPTH) @ self.filters for s in range(0, WIDTH, STEP)]
-        return np.stack(shifted, axis=1)
+        tops = np.empty((len(last), FILTERS), np.float32)
+        at = np.empty(tops.shape, np.int64) if places else None
+        for a in range(0, len(last), PIECE):
+            ends = last[a : a + PIECE]
+            x, size = self.embedding[data[a * BLOCK : (a + len(ends)) * BLOCK + WIDTH]], len(ends) * BLOCK
+            best = (x[:size].reshape(-1, WIDTH * DEPTH) @ self.filters).reshape(len(ends), -1, FILTERS)
+            shift = np.zeros(best.shape, np.int8)
+            for s in range(1, WIDTH):
+                out = (x[s : s + size].reshape(-1, WIDTH * DEPTH) @ self.filters).reshape(best.shape)
+                out[ends, -1] = -np.inf
+                if places:
+                    np.copyto(shift, s, where=out > best)
+                np.maximum(best, out, out=best)
+            tops[a : a + PIECE] = best.max(1)
+            if places:
+                row = best.argmax(1)
+                at[a : a + PIECE] = (np.arange(a, a + len(ends)) * BLOCK)[:, None] + row * WIDTH + np.take_along_axis(shift, row[:, None], 1)[:, 0]
+        return tops, at
 
     def score(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """The probability of each text ``data[bounds[i]:bounds[i + 1]]``."""
-        sizes = np.diff(bounds)
-        blocks = (sizes + WIDTH) // BLOCK + 1
-        firsts = np.concatenate(([0], np.cumsum(blocks)))
-        padded = np.zeros(firsts[-1] * BLOCK, np.uint8)
-        padded[np.arange(len(data)) + np.repeat(firsts[:-1] * BLOCK - bounds[:-1], sizes)] = data
-        out = self.responses(padded)
-        out[firsts[1:] * (BLOCK // WIDTH) - 1, 1:] = -np.inf  # windows that reach into the next text
-        tops = out.reshape(firsts[-1], -1, FILTERS).max(1)
-        starts = np.concatenate([np.arange(a, max(a + 1, b - 1), BLOCKS - 1) for a, b in zip(firsts[:-1], firsts[1:], strict=True)])
-        owner = np.searchsorted(firsts, starts, side="right") - 1
-        pooled = tops[starts]
-        for k in range(1, BLOCKS):
-            at = starts + k
-            inside = at < firsts[owner + 1]
-            pooled[inside] = np.maximum(pooled[inside], tops[at[inside]])
-        chunk = np.maximum(pooled + self.bias, 0) @ self.weights + self.offset
-        mean = np.bincount(owner, chunk, len(sizes)) / np.bincount(owner, minlength=len(sizes))
-        return 1 / (1 + np.exp(-np.clip(mean, -30, 30)))
+        padded, last, members, owner = _chunks(data, bounds)
+        pooled = self.block_tops(padded, last)[0][members].max(1)
+        return _chance(np.maximum(pooled + self.bias, 0) @ self.weights + self.offset, owner)
+
+
+def _chunks(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """``padded, last, members, owner``: the texts in whole blocks, which blocks end a text, and each chunk's blocks and text."""
+    sizes = np.diff(bounds)
+    blocks = (sizes + WIDTH) // BLOCK + 1
+    firsts = np.concatenate(([0], np.cumsum(blocks)))
+    padded = np.zeros(firsts[-1] * BLOCK, np.uint8)
+    padded[np.arange(len(data)) + np.repeat(firsts[:-1] * BLOCK - bounds[:-1], sizes)] = data
+    last = np.zeros(firsts[-1], bool)
+    last[firsts[1:] - 1] = True
+    starts = np.concatenate([np.arange(a, max(a + 1, b - 1), BLOCKS - 1) for a, b in zip(firsts[:-1], firsts[1:], strict=True)])
+    owner = np.searchsorted(firsts, starts, side="right") - 1
+    return padded, last, np.minimum(starts[:, None] + np.arange(BLOCKS), firsts[owner + 1][:, None] - 1), owner
+
+
+def _chance(chunk_scores: np.ndarray, owner: np.ndarray) -> np.ndarray:
+    """The probability of each text by the mean over its chunks."""
+    return 1 / (1 + np.exp(-np.clip(np.bincount(owner, chunk_scores) / np.bincount(owner), -30, 30)))
 
 
 def train(texts: Sequence[tuple[str, int]], epochs: int = 12, rate: float = 0.01, chunks: int = 2, seed: int = 5) -> ByteNet:
     """Fit on random chunks of the labelled texts by Adam; gradients pass only through each filter's strongest window."""
     r, net = np.random.default_rng(seed), ByteNet.fresh(seed)
-    size = BLOCK * BLOCKS
-    rows, labels = [], []
+    raw, labels, size = [], [], BLOCK * BLOCKS
     for text, label in texts:
-        raw = np.frombuffer(text.encode(), np.uint8)
-        for _ in range(chunks if len(raw) > size else 1):
-            at = int(r.integers(0, max(1, len(raw) - size + 1)))
-            piece = raw[at : at + size]
-            rows.append(np.pad(piece, (0, size - len(piece))))
+        whole = np.frombuffer(text.encode(), np.uint8)
+        for _ in range(chunks if len(whole) > size else 1):
+            at = int(r.integers(0, max(1, len(whole) - size + 1)))
+            raw.append(whole[at : at + size])
             labels.append(label)
-    if not 0 < sum(labels) < len(labels):
-        net.weights[:], net.offset = 0, 5.0 if sum(labels) else -5.0 if labels else 0.0
+    y = np.array(labels, np.float32)
+    if not 0 < y.sum() < len(y):
+        net.weights[:], net.offset = 0, 5.0 if y.sum() else -5.0 if len(y) else 0.0
         return net
-    data, y = np.stack(rows), np.array(labels, np.float32)
     params = [net.embedding, net.filters, net.bias, net.weights, np.zeros(1, np.float32)]
     m, v, step = [np.zeros_like(p) for p in params], [np.zeros_like(p) for p in params], 0
     for epoch in range(epochs):
-        for part in np.array_split(r.permutation(len(y)), max(1, len(y) // 64)):
-            n = len(part)
-            out = net.responses(data[part].reshape(-1)).reshape(n, -1, FILTERS)
-            out[:, -1] = -np.inf
-            best = out.argmax(1)
-            h = np.maximum(np.take_along_axis(out, best[:, None], 1)[:, 0] + net.bias, 0)
-            gap = (1 / (1 + np.exp(-np.clip(h @ net.weights + params[4][0], -30, 30))) - y[part]) / n
+        for part in np.array_split(r.permutation(len(y)), max(1, len(y) // 32)):
+            padded, last, members, owner = _chunks(np.concatenate([raw[i] for i in part]), np.cumsum([0, *(len(raw[i]) for i in part)]))
+            tops, at = net.block_tops(padded, last, places=True)
+            block = np.take_along_axis(members, tops[members].argmax(1), 1)
+            h = np.maximum(np.take_along_axis(tops, block, 0) + net.bias, 0)
+            gap = (_chance(h @ net.weights + params[4][0], owner) - y[part]) / len(part)
+            gap = (gap / np.bincount(owner))[owner].astype(np.float32)  # each chunk's share of its text
             back = gap[:, None] * net.weights * (h > 0)
-            seen = np.take_along_axis(data[part], (best[..., None] * STEP + np.arange(WIDTH)).reshape(n, -1), 1).reshape(n, FILTERS, WIDTH)
-            x = net.embedding[seen].reshape(n, FILTERS, -1)
+            seen = padded[np.take_along_axis(at, block, 0)[..., None] + np.arange(WIDTH)]
+            x = net.embedding[seen].reshape(*block.shape, -1)
             grad_embedding = np.zeros_like(net.embedding)
-            np.add.at(grad_embedding, seen, (back[..., None] * net.filters.T).reshape(n, FILTERS, WIDTH, DEPTH))
+            np.add.at(grad_embedding, seen, (back[..., None] * net.filters.T).reshape(*block.shape, WIDTH, DEPTH))
             grads = [grad_embedding, np.einsum("nf,nfk->kf", back, x), back.sum(0), h.T @ gap + 1e-4 * net.weights, gap.sum(keepdims=True)]
             step += 1
             now = rate * (1 - epoch / epochs)
