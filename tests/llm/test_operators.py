@@ -259,6 +259,17 @@ def test_quality_filters_see_every_byte():
         assert net.score(data, np.array([0, size, len(data)]))[0] == pytest.approx(expected, abs=1e-5)
 
 
+def test_quality_learns_from_whole_texts():
+    r = random.Random(6)
+    prose = lambda n: " ".join("".join(r.choices("abcdefgh", k=5)) for _ in range(n))
+    make = lambda good: f"{prose(2000)} {prose(300) if good else '&&& ' * 450}{prose(2000)}"  # bad in one place only
+    texts = [(make(i % 2), i % 2) for i in range(120)]
+    net = train_quality(texts[:80])
+    raw = [t.encode() for t, _ in texts[80:]]
+    scores = net.score(np.frombuffer(b"".join(raw), np.uint8), np.cumsum([0, *map(len, raw)]))
+    assert sum((s >= 0.5) == label for s, (_, label) in zip(scores, texts[80:], strict=True)) >= 38
+
+
 def test_url_rules_and_trees(spark):
     urls = ["http://A.Example.com/en/1?x=1", "https://www.example.com/en/", "x://b.net/es/2#t", "http://b.net", None, "no url", "http://notexample.com/en/"]
     rows = match_rules(split_url(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")))

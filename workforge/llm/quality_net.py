@@ -90,17 +90,10 @@ def _chance(chunk_scores: np.ndarray, owner: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(np.bincount(owner, chunk_scores) / np.bincount(owner), -30, 30)))
 
 
-def train(texts: Sequence[tuple[str, int]], epochs: int = 12, rate: float = 0.01, chunks: int = 2, seed: int = 5) -> ByteNet:
-    """Fit on random chunks of the labelled texts by Adam; gradients pass only through each filter's strongest window."""
+def train(texts: Sequence[tuple[str, int]], epochs: int = 12, rate: float = 0.01, seed: int = 5) -> ByteNet:
+    """Fit on the whole labelled texts by Adam, pooled as in scoring; gradients pass only through each filter's strongest window."""
     r, net = np.random.default_rng(seed), ByteNet.fresh(seed)
-    raw, labels, size = [], [], BLOCK * BLOCKS
-    for text, label in texts:
-        whole = np.frombuffer(text.encode(), np.uint8)
-        for _ in range(chunks if len(whole) > size else 1):
-            at = int(r.integers(0, max(1, len(whole) - size + 1)))
-            raw.append(whole[at : at + size])
-            labels.append(label)
-    y = np.array(labels, np.float32)
+    raw, y = [np.frombuffer(text.encode(), np.uint8) for text, _ in texts], np.array([label for _, label in texts], np.float32)
     if not 0 < y.sum() < len(y):
         net.weights[:], net.offset = 0, 5.0 if y.sum() else -5.0 if len(y) else 0.0
         return net
