@@ -1,17 +1,22 @@
 """Exact near-duplicate groups: a grouped prefix join on word shingles.
 
 Two documents link when the Jaccard similarity of their shingle sets reaches a
-threshold. Then, with every set in one common order, rarest shingles first,
-their prefixes share a shingle. The join
+threshold, so they differ in a bounded number of shingles. The range of shingle
+hashes is cut into more parts than that bound; sets that link then hold the same
+shingles in at least one part. With the order of hashes begun at that part, they
+have identical prefixes. The join
 
 1. collapses documents with equal sets into one class,
-2. groups the classes that share a prefix shingle and tests each against the
-   group's most central class, which joins most of a family of copies,
-3. tests what is left: pairs of a group whose members are still in different
-   components and whose sizes and prefix places allow a link.
-
-The order comes from counts of all shingles in hashed cells. Any order gives
-the same result; a rarest-first one keeps the groups small.
+2. collapses classes with an identical prefix and equal size into one group, and
+   keeps the prefixes that several classes share,
+3. tests the members of each prefix against the most central of them, which
+   joins most of a family of copies,
+4. filters pairs of groups by size and by components joined so far, expands what
+   is left to members, and verifies those.
+
+A compact bitmap of each set bounds the difference of two sets from below, so
+full sets are fetched for pairs that very likely link only. Shingles that stand
+in very many documents are left out of the prefixes where enough others remain.
 """
 
 from __future__ import annotations
@@ -23,15 +28,23 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from workforge.llm.components import connected_components
-from workforge.llm.tables import read_table, saved
+from workforge.llm.tables import read_table, saved, scratch
 from workforge.llm.text_hash import mix, shingle_sets, slices
 
-#: Cells of the count table and bits of each filter: a fixed bound on what is broadcast (4 MB each).
+#: Cells in which shingles are counted to find the very frequent ones: a fixed bound on what is broadcast (4 MB).
 CELLS = 1 << 22
 BLOCK = 1 << 14
+#: A shingle is frequent when its cell holds so many times the average, and at least so many.
+FREQUENT, LEAST_FREQUENT = 8, 64
+#: Bits of the filter that picks the sets to fetch (4 MB). When full it lets more through, never less.
 FILTER_BITS = 1 << 25
+#: How often a set that fills too few parts is dealt anew.
+DEALS = 6
+#: Shingles whose prefixes are made at a time.
+HELD = 1 << 19
 
 
 def _fingerprint(tokens: np.ndarray) -> int:
@@ -39,97 +52,178 @@ def _fingerprint(tokens: np.ndarray) -> int:
     return int(mix(np.array([total + np.uint64(len(tokens))], dtype=np.uint64)).view(np.int64)[0])
 
 
+def _bitmap(tokens: np.ndarray) -> np.ndarray:
+    """Parities of the number of shingles that fall on each bit; as many bits as shingles at least, a power of 2."""
+    bits = max(256, 1 << (len(tokens) - 1).bit_length())
+    parity = np.bincount((tokens & np.uint64(bits - 1)).astype(np.int64), minlength=bits).astype(np.uint8) & 1
+    return np.packbits(parity).view(np.int64)
+
+
 def _sets(batch: pa.RecordBatch, length: int) -> Iterator[np.ndarray]:
     for _, data, bounds in slices(batch.column(batch.num_columns - 1)):
         yield from shingle_sets(data, bounds, length)
 
 
 def _describe(length: int, schema: pa.Schema):
-    """Of each document its id, set size and set fingerprint; at the end of a task, its counts of shingles by cell."""
+    """Of each document its id, set size, class and bitmap; at the end of a task, its counts of shingles by cell."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cells = np.zeros(CELLS, dtype=np.uint8)
         for batch in batches:
-            sizes, prints = [], []
+            sizes, names, maps = [], [], []
             for tokens in _sets(batch, length):
                 at = tokens & np.uint64(CELLS - 1)
                 seen = cells[at]
                 cells[at] = seen + (seen < 255)
                 sizes.append(len(tokens))
-                prints.append(_fingerprint(tokens))
+                names.append(_fingerprint(tokens))
+                maps.append(_bitmap(tokens) if len(tokens) else None)
             none = [None] * len(sizes)
-            yield pa.record_batch([batch.column(0), pa.array(sizes, pa.int64()), pa.array(prints, pa.int64()), pa.array(none, pa.int32()), pa.array(none, pa.binary())], schema=schema)
+            columns = [batch.column(0), sizes, names, maps, none, none]
+            yield pa.record_batch([pa.array(c, f.type) if isinstance(c, list) else c for c, f in zip(columns, schema, strict=True)], schema=schema)
         if cells.any():
             rows = [x.tobytes() for x in cells.reshape(-1, BLOCK)]
             none = [None] * len(rows)
-            yield pa.record_batch([pa.array(none, schema.field(0).type), pa.array(none, pa.int64()), pa.array(none, pa.int64()), pa.array(range(len(rows)), pa.int32()), pa.array(rows, pa.binary())], schema=schema)
+            yield pa.record_batch([pa.array(c, f.type) for c, f in zip([none, none, none, none, list(range(len(rows))), rows], schema, strict=True)], schema=schema)
 
     return run
 
 
 def _add_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sums the count blocks of all tasks; counts become eighths of their binary logarithm."""
+    """Sums the count blocks of all tasks."""
     sums: dict[int, np.ndarray] = {}
     for batch in batches:
         for block, counts in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
             sums.setdefault(block, np.zeros(BLOCK, dtype=np.int64)).__iadd__(np.frombuffer(counts, dtype=np.uint8))
-    ranks = [np.minimum(np.log2(1 + x) * 8, 255).astype(np.uint8).tobytes() for x in sums.values()]
-    yield pa.record_batch([pa.array(list(sums), pa.int32()), pa.array(ranks, pa.binary())], names=["block", "counts"])
+    yield pa.record_batch([pa.array(list(sums), pa.int32()), pa.array([np.minimum(x, 2**31 - 1).astype(np.int32).tobytes() for x in sums.values()], pa.binary())], names=["block", "counts"])
 
 
-def _prefix_sets(batch: pa.RecordBatch, length: int, percent: int, table: np.ndarray, seen: set[int]) -> Iterator[tuple[np.ndarray, int, int, int]]:
-    """``prefix, class, size, rank`` of each set that is new to the task: the shingles, rarest first, of which two linked sets must share one."""
-    for tokens in _sets(batch, length):
-        n, name = len(tokens), _fingerprint(tokens)
-        if n and name not in seen:
-            seen.add(name)
-            rank = table[tokens & np.uint64(CELLS - 1)].astype(np.uint64)
-            order = np.argsort((rank << np.uint64(56)) | (tokens >> np.uint64(8)), kind="stable")[: n - -(-percent * n // 100) + 1]
-            yield tokens[order], name, n, -int(rank[order].sum()) * 1000 // len(order)
+class _Cuts:
+    """Into how many parts a set is cut, by its size.
 
+    Sizes form bands so wide that the sets which a set may link with lie in its
+    own band or the next to it. A band's number of parts exceeds the largest
+    difference of two linked sets whose smaller one lies in the band.
+    """
 
-def _prefix_tokens(length: int, percent: int, ranks):
-    """``token, class`` of every prefix."""
+    def __init__(self, percent: int):
+        self.percent, self.starts = percent, [1, 2]
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: set[int] = set()
-        for batch in batches:
-            out = list(_prefix_sets(batch, length, percent, ranks.value, seen))
-            if out:
-                names = np.repeat(np.array([x[1] for x in out], dtype=np.int64), [len(x[0]) for x in out])
-                yield pa.record_batch([pa.array(np.concatenate([x[0] for x in out]).view(np.int64)), pa.array(names)], names=["token", "class"])
+    def bands(self, size: int) -> list[tuple[int, int]]:
+        """``band, most``: the set's own band and the one below, with the largest difference in each."""
+        while self.starts[-1] <= size:
+            self.starts.append(max(self.starts[-1] + 1, 100 * (self.starts[-1] - 1) // self.percent + 1))
+        own = int(np.searchsorted(self.starts, size, side="right"))
+        return [(b, (self.starts[b] - 1) * (100 - self.percent) // self.percent) for b in (own, own - 1) if b]
 
-    return run
 
+def _parts_of(tokens: np.ndarray, owner: np.ndarray, parts: np.ndarray, mark: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``hash, owner`` of each filled part; tokens are sorted within their owner's stretch."""
+    if not len(tokens):
+        return np.zeros(0, dtype=np.uint64), owner
+    part = ((tokens >> np.uint64(32)) * parts[owner]) >> np.uint64(32)
+    first = np.flatnonzero(np.concatenate(([True], (part[1:] != part[:-1]) | (owner[1:] != owner[:-1]))))
+    whose = owner[first]
+    return mix(np.add.reduceat(mix(tokens), first) + mix(part[first] + mark[whose])), whose
 
-def _prefixes(length: int, percent: int, ranks, shared):
-    """``token, class, size, place, rank`` of the prefix shingles that the filter lets through."""
+
+def _shared_parts(sets: list[np.ndarray], frequent: np.ndarray, bands: np.ndarray, most: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``hash, owner`` of the parts of many sets. Of one band, two sets that differ in ``most`` shingles at most have one in common.
+
+    Only filled parts count. If two sets agree in none of those, both fill at
+    most ``most`` parts; so a set that does is dealt anew with all its
+    shingles in another order, and at last with its empty parts too.
+    """
+    parts = most + 1 + (most + 1) // 8
+    tokens, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(x) for x in sets])
+    at = (tokens & np.uint64(CELLS - 1)).astype(np.int64)
+    light = (frequent[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 0
+    mark = bands.astype(np.uint64) << np.uint64(36)
+    hashes, owners = _parts_of(tokens[light], owner[light], parts.astype(np.uint64), mark)
+    found = [(hashes, owners)]
+    for i in np.flatnonzero(np.bincount(owners, minlength=len(sets)) <= most).tolist():
+        one, none = parts[i : i + 1].astype(np.uint64), np.zeros(len(sets[i]), dtype=np.int64)
+        for deal in range(1, DEALS + 1):
+            again = np.sort(mix(sets[i] + np.uint64(deal)))
+            hashes, _ = _parts_of(again, none, one, mark[i : i + 1] + np.uint64(deal << 32))
+            found.append((hashes, np.full(len(hashes), i)))
+            if len(hashes) > most[i]:
+                break
+        else:
+            filled = ((again >> np.uint64(32)) * one) >> np.uint64(32)
+            empty = np.setdiff1d(np.arange(parts[i], dtype=np.uint64), filled)
+            found.append((mix(mix(empty + mark[i])), np.full(len(empty), i)))
+    return np.concatenate([x for x, _ in found]), np.concatenate([x for _, x in found])
+
+
+def _prefixes(length: int, percent: int, frequent):
+    """``prefix, size, class`` of each set that is new to the task."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
+        cuts = _Cuts(percent)
         for batch in batches:
-            out = list(_prefix_sets(batch, length, percent, ranks.value, seen))
-            if out:
-                counts = [len(x[0]) for x in out]
-                tokens = np.concatenate([x[0] for x in out])
-                kept = _passes(shared.value, tokens)
-                owner = np.repeat(np.arange(len(out)), counts)[kept]
-                yield pa.record_batch(
-                    [
-                        pa.array(tokens[kept].view(np.int64)),
-                        pa.array(np.array([x[1] for x in out], dtype=np.int64)[owner]),
-                        pa.array(np.array([x[2] for x in out], dtype=np.int32)[owner]),
-                        pa.array(np.concatenate([np.arange(k, dtype=np.int32) for k in counts])[kept]),
-                        pa.array(np.array([x[3] for x in out], dtype=np.int32)[owner]),
-                    ],
-                    names=["token", "class", "size", "place", "rank"],
-                )
+            waiting: dict[int, np.ndarray] = {}
+            held = 0
+            for tokens in _sets(batch, length):
+                name = _fingerprint(tokens)
+                if len(tokens) and name not in seen:
+                    seen.add(name)
+                    waiting[name] = tokens
+                    held += len(tokens)
+                if held > HELD:
+                    yield _prefix_rows(waiting, cuts, frequent.value)
+                    waiting, held = {}, 0
+            if waiting:
+                yield _prefix_rows(waiting, cuts, frequent.value)
 
     return run
 
 
+def _prefix_rows(sets: dict[int, np.ndarray], cuts: _Cuts, frequent: np.ndarray) -> pa.RecordBatch:
+    names, sizes = np.array(list(sets), dtype=np.int64), np.array([len(x) for x in sets.values()])
+    both = [(i, band, most) for i, n in enumerate(sizes.tolist()) for band, most in cuts.bands(n)]
+    which, bands, most = (np.array(x) for x in zip(*both, strict=True))
+    tokens = list(sets.values())
+    hashes, owner = _shared_parts([tokens[i] for i in which.tolist()], frequent, bands, most)
+    whose = which[owner]
+    return pa.record_batch([pa.array(hashes.view(np.int64)), pa.array(sizes[whose].astype(np.int32)), pa.array(names[whose])], names=["prefix", "size", "class"])
+
+
+def _shared_only(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of rows sorted by prefix, size and class: those whose prefix several classes have, each once.
+
+    Holds one batch at a time, however many rows a prefix has.
+    """
+    waiting, kept_before = None, False  # the last row so far, and whether it has been given out
+    for batch in batches:
+        rows = [batch.column(i).to_numpy(zero_copy_only=False) for i in range(3)]
+        if waiting is not None:
+            rows = [np.concatenate((np.array([w], dtype=c.dtype), c)) for w, c in zip(waiting, rows, strict=True)]
+        prefix, size, name = rows
+        if not len(prefix):
+            continue
+        same = prefix[1:] == prefix[:-1]
+        new = np.concatenate(([True], ~same | (size[1:] != size[:-1]) | (name[1:] != name[:-1])))
+        linked = same & new[1:]
+        shared = np.zeros(len(prefix), dtype=bool)
+        shared[1:] |= linked
+        shared[:-1] |= linked
+        # Equal rows stand together; the first of them stands for all.
+        first = np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))
+        np.logical_or.at(shared, first, shared.copy())
+        out = shared & new
+        last = int(first[-1])
+        given = bool(out[last]) or (last == 0 and kept_before)
+        if kept_before:
+            out[0] = False
+        waiting, kept_before = (prefix[last], size[last], name[last]), given
+        if out.any():
+            yield pa.record_batch([pa.array(c[out]) for c in rows], names=["prefix", "size", "class"])
+
+
 def _filter_of(hashes: DataFrame):
-    """A broadcast bitmap of the hashes in the only column. When full it lets more through, never less."""
+    """A broadcast bitmap of the hashes in the only column."""
     position = F.pmod(F.col(hashes.columns[0]), F.lit(FILTER_BITS)) + 1  # bitmap functions count from 1
     placed = hashes.select(position.alias("at")).groupBy(F.bitmap_bucket_number("at").alias("n"))
     bits = np.zeros((FILTER_BITS // 32768, 4096), dtype=np.uint8)
@@ -138,21 +232,19 @@ def _filter_of(hashes: DataFrame):
     return hashes.sparkSession.sparkContext.broadcast(bits.reshape(-1))
 
 
-def _passes(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    at = (hashes & np.uint64(FILTER_BITS - 1)).astype(np.int64)
-    return (bits[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1
-
-
 def _chosen_sets(length: int, chosen):
     """``class, tokens`` of the sets whose class the filter lets through."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in batches:
-            sets = [(_fingerprint(tokens), tokens) for tokens in _sets(batch, length) if len(tokens)]
-            kept = _passes(chosen.value, np.array([x[0] for x in sets], dtype=np.int64).view(np.uint64))
-            out = dict(x for x, k in zip(sets, kept, strict=True) if k and x[0] not in seen)
-            seen.update(out)
+            out = {}
+            for tokens in _sets(batch, length):
+                name = _fingerprint(tokens)
+                at = name & (FILTER_BITS - 1)
+                if len(tokens) and name not in seen and chosen.value[at >> 3] >> (at & 7) & 1:
+                    seen.add(name)
+                    out[name] = tokens
             if out:
                 ends = np.cumsum([0, *(len(x) for x in out.values())]).astype(np.int32)
                 lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(list(out.values())).view(np.int64)))
@@ -161,22 +253,30 @@ def _chosen_sets(length: int, chosen):
     return run
 
 
-def _linked(pairs: DataFrame, source: DataFrame, length: int, percent: int, name: str) -> DataFrame:
+def _verified(pairs: DataFrame, source: DataFrame, length: int, percent: int) -> DataFrame:
     """The pairs (``a``, ``b``) whose sets are similar enough, compared in full. Only sets named in a pair are shuffled."""
-    pairs = saved(pairs.distinct(), f"{name}-pairs")
-    chosen = _filter_of(pairs.select(F.explode(F.array("a", "b"))))
-    sets = saved(source.mapInArrow(_chosen_sets(length, chosen), "class long, tokens array<long>").dropDuplicates(["class"]), f"{name}-sets")
-    first = sets.select(F.col("class").alias("b"), F.col("tokens").alias("tokens_b"))
-    second = sets.select(F.col("class").alias("a"), F.col("tokens").alias("tokens_a"))
-    common = F.size(F.array_intersect("tokens_a", "tokens_b"))
-    union = F.size("tokens_a") + F.size("tokens_b") - common
-    return saved(pairs.join(first, "b").join(second, "a").where(common * 100 >= union * percent).select("a", "b"), f"{name}-links")
+    with scratch(pairs.sparkSession) as save:
+        pairs = save(pairs.distinct(), "pairs")
+        chosen = _filter_of(pairs.select(F.explode(F.array("a", "b"))))
+        sets = save(source.mapInArrow(_chosen_sets(length, chosen), "class long, tokens array<long>").dropDuplicates(["class"]), "sets")
+        first = sets.select(F.col("class").alias("b"), F.col("tokens").alias("tokens_b"))
+        second = sets.select(F.col("class").alias("a"), F.col("tokens").alias("tokens_a"))
+        common = F.size(F.array_intersect("tokens_a", "tokens_b"))
+        union = F.size("tokens_a") + F.size("tokens_b") - common
+        return saved(pairs.join(first, "b").join(second, "a").where(common * 100 >= union * percent).select("a", "b"), "verified-links")
+
 
+def _sizes_allow(n: Column, m: Column, percent: int) -> Column:
+    return F.least(n, m) * 100 >= F.greatest(n, m) * percent
 
-def _may_link(n: Column, i: Column, m: Column, j: Column, percent: int) -> Column:
-    """Whether sets of sizes n and m whose first common shingle has places i and j can be similar enough."""
-    common = F.least(n - i, m - j)
-    return (F.least(n, m) * 100 >= F.greatest(n, m) * percent) & (common * (100 + percent) >= (n + m) * percent)
+
+def _bitmaps_allow(a: Column, n: Column, b: Column, m: Column, percent: int) -> Column:
+    """Whether sets of sizes n and m can be similar enough: their bitmaps differ in no more places than the sets."""
+    half = lambda x: (F.size(x) / 2).cast("int")
+    fold = lambda x: F.zip_with(F.slice(x, F.lit(1), half(x)), F.slice(x, half(x) + 1, half(x)), lambda p, q: p.bitwiseXOR(q))
+    one, other = F.when(F.size(a) > F.size(b), fold(a)).otherwise(a), F.when(F.size(b) > F.size(a), fold(b)).otherwise(b)
+    apart = F.aggregate(F.zip_with(one, other, lambda p, q: F.bit_count(p.bitwiseXOR(q))), F.lit(0), lambda s, x: s + x)
+    return apart * (100 + percent) <= (n + m) * (100 - percent)
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -184,55 +284,67 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
 
     Sets link when 100 * intersection >= ``percent`` * union. Null, empty and
     blank texts have no shingles and link with nothing, not with each other
-    either. Repeated rows fall into one class. All comparisons are exact up to
-    64-bit hashes of the shingles.
+    either. Repeated rows fall into one class. Other columns play no part.
+    All comparisons are exact up to 64-bit hashes of the shingles.
     """
     spark = docs.sparkSession
     source = docs.select(id_col, text_col)
-    id_type = docs.schema[id_col].dataType
-    out = T.StructType([T.StructField("doc_id", id_type), *(T.StructField(n, t) for n, t in (("n_shingles", T.LongType()), ("class", T.LongType()), ("block", T.IntegerType()), ("counts", T.BinaryType())))])
-    from pyspark.sql.pandas.types import to_arrow_schema
-
-    described = saved(source.mapInArrow(_describe(shingle_words, to_arrow_schema(out)), out), "shingle-sets")
-    own = described.where("block is null").select("doc_id", "n_shingles", "class")
-
+    fields = {"n_shingles": T.LongType(), "class": T.LongType(), "bits": T.ArrayType(T.LongType()), "block": T.IntegerType(), "counts": T.BinaryType()}
+    out = T.StructType([T.StructField("doc_id", docs.schema[id_col].dataType), *(T.StructField(n, t) for n, t in fields.items())])
+    with scratch(spark) as save:
+        described = save(source.mapInArrow(_describe(shingle_words, to_arrow_schema(out)), out), "shingle-sets")
+        own = described.where("block is null").select("doc_id", "n_shingles", "class")
+        links = _links(source, described, shingle_words, percent, save)
+        found = connected_components(links)
+
+        classes = own.where("n_shingles > 0").groupBy("class").agg(F.min("doc_id").alias("first_id"))
+        classes = classes.join(found, classes["class"] == found.node, "left").select("class", "first_id", F.coalesce("component", "class").alias("component"))
+        lowest = classes.groupBy("component").agg(F.min("first_id").alias("component_id"))
+        named = classes.join(lowest, "component").select("class", "component_id")
+        component = F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.col("component_id"))
+        return saved(own.join(named, "class", "left").select("doc_id", "n_shingles", component.alias("component_id")), "near-duplicates")
+
+
+def _frequent_cells(described: DataFrame):
+    """A broadcast bit for each cell that holds far more shingles than others."""
     blocks = described.where("block is not null").select("block", "counts").repartition("block").mapInArrow(_add_cells, "block int, counts binary")
-    ranks = np.zeros((CELLS // BLOCK, BLOCK), dtype=np.uint8)
-    for row in blocks.collect():
-        ranks[row.block] = np.frombuffer(row.counts, dtype=np.uint8)
-    order = spark.sparkContext.broadcast(ranks.reshape(-1))
-
-    tokens = source.mapInArrow(_prefix_tokens(shingle_words, percent, order), "token long, class long")
-    shared = _filter_of(tokens.groupBy("token").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low != high").select("token"))
-    prefixes = saved(source.mapInArrow(_prefixes(shingle_words, percent, order, shared), "token long, class long, size int, place int, rank int"), "prefixes")
-    groups = prefixes.groupBy("token").agg(F.min("class").alias("low"), F.max("class").alias("high"), F.min(F.struct("rank", "class", "size", "place")).alias("centre"))
-    groups = groups.where("low != high").select("token", "centre")
-    members = saved(prefixes.join(groups, "token").select("token", "class", "size", "place", "centre").distinct(), "prefix-groups")
-
-    centre = F.col("centre")
-    stars = members.where(
-        (F.col("class") != centre["class"]) & _may_link(F.col("size"), F.col("place"), centre["size"], centre["place"], percent)
-    ).select(centre["class"].alias("a"), F.col("class").alias("b"))
-    links = _linked(stars, source, shingle_words, percent, "star")
-    found = connected_components(links).withColumnsRenamed({"node": "class"})
-
-    placed = members.drop("centre").join(found, "class", "left").withColumn("component", F.coalesce("component", "class"))
-    mixed = placed.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("token")
-    left = saved(placed.join(mixed, "token", "left_semi"), "open-groups")
-    right = left.select("token", *(F.col(c).alias(f"{c}_2") for c in ("class", "size", "place", "component")))
-    rest = left.join(right, "token").where(
-        (F.col("class") < F.col("class_2"))
-        & (F.col("component") != F.col("component_2"))
-        & _may_link(F.col("size"), F.col("place"), F.col("size_2"), F.col("place_2"), percent)
-    )
-    more = _linked(rest.select(F.col("class").alias("a"), F.col("class_2").alias("b")), source, shingle_words, percent, "other")
-    final = connected_components(links.union(more))
-
-    classes = own.where("n_shingles > 0").groupBy("class").agg(F.min("doc_id").alias("first_id"))
-    classes = classes.join(final, classes["class"] == final.node, "left").select("class", "first_id", F.coalesce("component", "class").alias("component"))
-    lowest = classes.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = classes.join(lowest, "component").select("class", "component_id")
-    return own.join(named, "class", "left").select("doc_id", "n_shingles", F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"))
+    counts = np.zeros((CELLS // BLOCK, BLOCK), dtype=np.int32)
+    for row in blocks.toLocalIterator():
+        counts[row.block] = np.frombuffer(row.counts, dtype=np.int32)
+    often = counts.reshape(-1) >= max(LEAST_FREQUENT, FREQUENT * counts.mean())
+    return described.sparkSession.sparkContext.broadcast(np.packbits(often, bitorder="little"))
+
+
+def _links(source: DataFrame, described: DataFrame, length: int, percent: int, save) -> DataFrame:
+    """Links (``a``, ``b``) that join all classes which any links join."""
+    prefixes = source.mapInArrow(_prefixes(length, percent, _frequent_cells(described)), "prefix long, size int, class long")
+    dealt = prefixes.repartition("prefix").sortWithinPartitions("prefix", "size", "class")
+    groups = save(dealt.mapInArrow(_shared_only, "prefix long, size int, class long"), "shared-prefixes")
+
+    # The member whose prefixes most others share stands for the text that the others are copies of.
+    spread = groups.groupBy("prefix").agg(F.count("*").alias("n"))
+    central = groups.join(spread, "prefix").groupBy("class").agg(F.sum("n").alias("central"))
+    bitmaps = described.where("bits is not null").select("class", "bits").join(central, "class").dropDuplicates(["class"])
+    members = save(groups.join(bitmaps, "class"), "prefix-members")
+    centres = members.groupBy("prefix").agg(F.max(F.struct("central", "class", "size")).alias("centre")).select("prefix", "centre")
+    named = bitmaps.select(F.col("class").alias("other"), F.col("bits").alias("other_bits"))
+    stars = members.join(centres, "prefix").select("class", "size", "bits", F.col("centre.class").alias("other"), F.col("centre.size").alias("other_size"))
+    stars = stars.where((F.col("class") != F.col("other")) & _sizes_allow(F.col("size"), F.col("other_size"), percent)).dropDuplicates(["class", "other"])
+    near = _bitmaps_allow(F.col("bits"), F.col("size"), F.col("other_bits"), F.col("other_size"), percent)
+    links = _verified(stars.join(named, "other").where(near).select(F.col("other").alias("a"), F.col("class").alias("b")), source, length, percent)
+
+    found = connected_components(links).withColumnRenamed("node", "class")
+    placed = save(members.drop("central").join(found, "class", "left").withColumn("component", F.coalesce("component", "class")), "placed-members")
+    group = placed.groupBy("prefix", "size").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    other = group.select("prefix", *(F.col(c).alias(f"{c}_2") for c in ("size", "low", "high")))
+    joined = (F.col("low") == F.col("high_2")) & (F.col("high") == F.col("low_2"))
+    open_pairs = group.join(other, "prefix").where((F.col("size") <= F.col("size_2")) & _sizes_allow(F.col("size"), F.col("size_2"), percent) & ~joined)
+    second = placed.select("prefix", *(F.col(c).alias(f"{c}_2") for c in ("size", "class", "bits", "component")))
+    expanded = open_pairs.select("prefix", "size", "size_2").join(placed, ["prefix", "size"]).join(second, ["prefix", "size_2"])
+    ordered = (F.col("size") < F.col("size_2")) | (F.col("class") < F.col("class_2"))
+    near = _bitmaps_allow(F.col("bits"), F.col("size"), F.col("bits_2"), F.col("size_2"), percent)
+    rest = expanded.where(ordered & (F.col("component") != F.col("component_2")) & near)
+    return links.union(_verified(rest.select(F.col("class").alias("a"), F.col("class_2").alias("b")), source, length, percent))
 
 
 def document_components(spark: SparkSession, data_dir: str) -> DataFrame:
