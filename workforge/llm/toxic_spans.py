@@ -4,8 +4,10 @@ Training documents are labelled as a whole. Their tokens get labels from word
 and word-stem statistics: a stem that stands in many contexts of toxic
 documents and in hardly any other is taken as toxic there. A two-state chain
 learns from these tokens how much the statistics weigh and how toxic words
-follow each other. Forward-backward marginals then tag any text; a document's
-score is the probability that at least one of its tokens is toxic.
+follow each other. Forward-backward marginals then tag any text. A document's
+score is the chance that its evidence means at least one toxic token: what the
+same text would get without any evidence is taken off, so that clean text adds
+nothing, however long it is.
 """
 
 from __future__ import annotations
@@ -33,6 +35,12 @@ ENDS = frozenset(".!?\n")
 MEMORY = 500_000
 
 
+def lowered(text: str) -> str:
+    """Lower case, character by character: offsets stay those of ``text``."""
+    low = text.lower()
+    return low if len(low) == len(text) else "".join(c.lower() if len(c.lower()) == 1 else c for c in text)
+
+
 def stems(word: str) -> list[str]:
     return [word + "$", *(word[:n] for n in STEMS if len(word) >= n)]
 
@@ -96,51 +104,46 @@ class SpanTagger:
             m, v = 0.9 * m + 0.1 * grad, 0.99 * v + 0.01 * grad**2
             self.theta = self.theta + rate * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + 1e-8)
 
-    def clean_chances(self) -> np.ndarray:
-        """Log of P(no toxic token), taking tokens apart, for a chain without evidence, by its length."""
+    def background(self) -> np.ndarray:
+        """log Z of a chain without evidence, by its length. As no toxic token weighs 1, its chance is 1 / Z."""
         there = np.arange(CHAIN) < np.arange(CHAIN + 1).reshape(-1, 1)
-        return np.log1p(-self.marginals(np.zeros(there.shape), there)[0] * there).sum(1)
+        return self.marginals(np.zeros(there.shape), there)[2]
 
     def tag(self, texts: Sequence[str | None], memory: dict[str, float] | None = None) -> Iterator[tuple[float, list[tuple[int, int, float]]]]:
         """For each text its score and the toxic spans (start, end, probability) in characters."""
         memory = {} if memory is None else memory
-        plain = self.clean_chances().tolist()
         chains: list[list[float]] = []
         owners: list[int] = []
         places: list[tuple[int, int, int]] = []
-        clean = np.zeros(len(texts))
         for i, text in enumerate(texts):
-            lowered = (text or "").lower()
-            tokens = TOKEN.findall(lowered)
+            tokens = TOKEN.findall(lowered(text or ""))
             for word in set(tokens).difference(memory):
                 memory[word] = self.evidence(word)
             values = [memory[w] for w in tokens]
-            marked = any(values)
-            first, sums = 0, 0.0
-            for end in [*(k for k, w in enumerate(tokens) if w in ENDS), len(tokens)]:
-                for a in range(first, end, CHAIN):
-                    chain = values[a : min(a + CHAIN, end)]
-                    if marked and any(chain):
-                        places += [(len(chains), k, a + k) for k, x in enumerate(chain) if x]
-                        chains.append(chain)
-                        owners.append(i)
-                    else:
-                        sums += plain[len(chain)]
-                first = end + 1
-            clean[i] = sums
+            if any(values):
+                first = 0
+                for end in [*(k for k, w in enumerate(tokens) if w in ENDS), len(tokens)]:
+                    for a in range(first, end, CHAIN):
+                        chain = values[a : min(a + CHAIN, end)]
+                        if any(chain):
+                            places += [(len(chains), k, a + k) for k, x in enumerate(chain) if x]
+                            chains.append(chain)
+                            owners.append(i)
+                    first = end + 1
             if len(memory) > MEMORY:
                 memory.clear()
         spans: dict[int, list] = defaultdict(list)
+        clean = np.zeros(len(texts))  # log of the chance that no token is toxic
         if chains:
             x, there = pad(chains)
-            p = self.marginals(x, there)[0] * there
-            np.add.at(clean, owners, np.log1p(-np.minimum(p, 1 - 1e-12)).sum(1))
+            p, _, log_z = self.marginals(x, there)
+            np.subtract.at(clean, owners, np.maximum(log_z - self.background()[there.sum(1)], 0))
             offsets: dict[int, list] = {}
             for chain, k, token in places:
                 if p[chain, k] >= 0.5:
                     i = owners[chain]
                     if i not in offsets:
-                        offsets = {i: [found.span() for found in TOKEN.finditer(texts[i].lower())]}
+                        offsets = {i: [found.span() for found in TOKEN.finditer(lowered(texts[i]))]}
                     spans[i].append((*offsets[i][token], float(p[chain, k])))
         for i, log_clean in enumerate(clean.tolist()):
             yield -math.expm1(log_clean), spans.get(i, [])
