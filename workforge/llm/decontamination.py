@@ -18,12 +18,20 @@ from workforge.llm.tables import read_table, saved, words
 #: Words are runs of ASCII letters, digits and all other than ASCII characters.
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-#: Query tables of up to so many rows are broadcast; larger ones are joined with a shuffle.
-BROADCAST_ROWS = 1_000_000
+#: Query tables of up to so many bytes, as counted, are broadcast; larger ones are joined with a shuffle.
+BROADCAST_BYTES = 32 << 20
+#: What a row takes besides its text.
+ROW_BYTES = 64
 
 
-def _sized(df: DataFrame, rows: int) -> DataFrame:
-    return F.broadcast(df) if rows <= BROADCAST_ROWS else df
+def _small(df: DataFrame) -> bool:
+    """Whether a table may be broadcast, by the size of all its rows."""
+    texts = [F.coalesce(F.octet_length(F.col(c).cast("string")), F.lit(0)) for c in df.columns]
+    return (df.agg(F.sum(sum(texts, F.lit(ROW_BYTES)).cast("long"))).first()[0] or 0) <= BROADCAST_BYTES
+
+
+def _sized(df: DataFrame) -> DataFrame:
+    return F.broadcast(df) if _small(df) else df
 
 
 def _text_words(text_col: str) -> Column:
@@ -52,7 +60,7 @@ def rarest_terms(docs: DataFrame, windows: DataFrame, lists: int = 2, text_col:
     places = windows.select("window_id", F.size("terms").alias("size"), F.posexplode("terms").alias("offset", "word")).withColumn("term", F.lower("word"))
     vocabulary = places.select("term").distinct()
     seen = docs.select(F.explode(_text_words(text_col)).alias("word")).select(F.lower("word").alias("term"))
-    counts = seen.join(_sized(vocabulary, vocabulary.count()), "term").groupBy("term").count()
+    counts = seen.join(_sized(vocabulary), "term").groupBy("term").count()
     order = Window.partitionBy("window_id").orderBy(F.coalesce("count", F.lit(0)), "term", "offset")
     ranked = places.join(counts, "term", "left").withColumn("rarity", F.row_number().over(order))
     return ranked.where(F.col("rarity") <= lists).select("window_id", "size", "offset", "term", "rarity")
@@ -64,15 +72,24 @@ def build_postings(docs: DataFrame, terms: DataFrame, reach: int, id_col: str =
     ``around`` starts at word ``first``. The table is written once and serves any number of searches.
     """
     tokens = docs.select(*_doc_key(id_col, text_col), _text_words(text_col).alias("w"))
-    placed = tokens.select("doc", "text_hash", "w", F.posexplode("w").alias("position", "word")).withColumn("term", F.lower("word"))
-    found = placed.join(_sized(terms, terms.count()), "term").withColumn("first", F.greatest(F.col("position") - reach, F.lit(0)))
+    if _small(terms):
+        placed = tokens.select("doc", "text_hash", "w", F.posexplode("w").alias("position", "word")).withColumn("term", F.lower("word"))
+        found = placed.join(F.broadcast(terms), "term")
+    else:
+        # Only terms and places are shuffled by term; the words around are looked up once those that count are known.
+        placed = tokens.select("doc", "text_hash", F.posexplode("w").alias("position", "word")).select("doc", "text_hash", "position", F.lower("word").alias("term"))
+        held = placed.join(terms, "term").groupBy("doc", "text_hash").agg(F.collect_set(F.struct("position", "term")).alias("held"))
+        held = held.withColumnsRenamed({"doc": "_doc", "text_hash": "_hash"})
+        same = F.col("doc").eqNullSafe(F.col("_doc")) & F.col("text_hash").eqNullSafe(F.col("_hash"))
+        found = tokens.join(held, same).select("doc", "text_hash", "w", F.inline("held"))
+    found = found.withColumn("first", F.greatest(F.col("position") - reach, F.lit(0)))
     near = F.slice("w", F.col("first") + 1, F.col("position") - F.col("first") + reach + 1)
     return saved(found.select("term", "doc", "text_hash", "position", "first", near.alias("around")), "postings")
 
 
 def _shifted(postings: DataFrame, anchors: DataFrame) -> DataFrame:
     start = F.col("position") - F.col("offset")
-    return postings.join(_sized(anchors, anchors.count()), "term").withColumn("start", start)
+    return postings.join(_sized(anchors), "term").withColumn("start", start)
 
 
 def phrase_matches(postings: DataFrame, windows: DataFrame, anchors: DataFrame) -> DataFrame:
@@ -84,7 +101,7 @@ def phrase_matches(postings: DataFrame, windows: DataFrame, anchors: DataFrame)
     # Spark lower-cases all letters fast; the exact comparison of A-Z only is left to the few that pass.
     alike = F.transform(held, F.lower) == F.transform("terms", F.lower)
     equal = F.transform(held, lambda w: F.translate(w, UPPER, LOWER)) == F.col("terms")
-    verified = shifted.join(_sized(terms, terms.count()), "window_id").where(alike & equal)
+    verified = shifted.join(_sized(terms), "window_id").where(alike & equal)
     # Repeated rows give equal postings, so the lists that meet are told by their offsets, not counted.
     lists = verified.groupBy(*place, "size").agg(F.min("offset").alias("one"), F.max("offset").alias("other"))
     return lists.where("size = 1 or one != other").select(*place, "size")
@@ -123,7 +140,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, length: int = 10, id_col: str
     hits = inside.groupBy(*key).agg(F.count("*").alias("n_hit")).withColumnsRenamed({"doc": "_doc", "text_hash": "_hash"})
     found = matches.select(*key, "window_id", F.lit(False).alias("near")).union(proximity_matches(postings, anchors, slop).select(*key, "window_id", F.lit(True)))
     owners = windows.select("window_id", F.explode_outer("items").alias("item"))
-    named = found.distinct().join(_sized(owners, owners.count()), "window_id").withColumn("item", F.col("item").cast("string"))
+    named = found.distinct().join(_sized(owners), "window_id").withColumn("item", F.col("item").cast("string"))
     ids = lambda chosen: F.sort_array(F.collect_set(F.when(chosen, F.col("item"))))
     names = named.groupBy(*key).agg(ids(~F.col("near")).alias("items"), ids(F.col("near")).alias("near_items"))
     same = F.col("doc").eqNullSafe(F.col("_doc")) & F.col("text_hash").eqNullSafe(F.col("_hash"))
@@ -131,14 +148,25 @@ def find_leaks(docs: DataFrame, items: DataFrame, length: int = 10, id_col: str
 
 
 def contamination(docs: DataFrame, items: DataFrame, length: int = 10, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """All rows and columns of ``docs`` with ``n_hit`` (0 for documents without an exact match), ``items`` and ``near_items``."""
-    leaks = find_leaks(docs, items, length, id_col, text_col)
-    same = F.col(id_col).eqNullSafe(F.col("doc")) & F.xxhash64(text_col).eqNullSafe(F.col("text_hash"))
-    joined = docs.drop("n_hit", "items", "near_items", "doc", "text_hash").join(leaks, same, "left").drop("doc", "text_hash")
+    """All rows and columns of ``docs`` with ``n_hit`` (0 for documents without an exact match), ``items`` and ``near_items``.
+
+    Input columns of these three names are replaced; all others stay.
+    """
+    leaks = find_leaks(docs, items, length, id_col, text_col).withColumnsRenamed({"doc": "_leak_doc", "text_hash": "_leak_hash"})
+    same = F.col(id_col).eqNullSafe(F.col("_leak_doc")) & F.xxhash64(text_col).eqNullSafe(F.col("_leak_hash"))
+    joined = docs.drop("n_hit", "items", "near_items").join(leaks, same, "left").drop("_leak_doc", "_leak_hash")
     none = F.array().cast("array<string>")
     return joined.withColumns({"n_hit": F.coalesce("n_hit", F.lit(0)).cast("long"), "items": F.coalesce("items", none), "near_items": F.coalesce("near_items", none)})
 
 
+def without_leaks(docs: DataFrame, items: DataFrame, length: int = 10, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` that hold no window of an item, with all their columns as they are."""
+    leaks = find_leaks(docs.select(id_col, text_col), items, length, id_col, text_col).where("n_hit > 0")
+    leaks = leaks.select(F.col("doc").alias("_leak_doc"), F.col("text_hash").alias("_leak_hash"))
+    same = F.col(id_col).eqNullSafe(F.col("_leak_doc")) & F.xxhash64(text_col).eqNullSafe(F.col("_leak_hash"))
+    return docs.join(leaks, same, "left_anti")
+
+
 def document_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie inside benchmark passages, of which items, and the items with a passage that may be reworded."""
     docs = read_table(spark, data_dir, "documents")

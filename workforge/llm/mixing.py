@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from workforge.llm.tables import read_table, saved, words
 
 GOLDEN = (math.sqrt(5) - 1) / 2
+#: Columns that a mix gives its documents.
+ADDED = ("size", "source_no", "start", "taken")
 
 
 def capped_targets(sizes: Mapping, weights: Mapping, max_repeats: float) -> dict:
@@ -88,7 +90,9 @@ def mix_sources(
     without words (null text included) are in no block and taken 0 times;
     repeated rows count each for itself. One row per source comes to the
     driver; all else stays distributed. The same rows give the same mix.
+    Columns to ``keep`` that bear a name in ``ADDED`` are left out.
     """
+    keep = [c for c in keep if c not in ADDED]
     size = F.size(words(F.col(text_col))).cast("long")
     sized = saved(
         docs.select(
