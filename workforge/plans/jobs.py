@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 from workforge.operators.dedup import kept_rows_report
 from workforge.operators import dimensions, facts, names
 from workforge.operators.survey_period import dedup_survey_period as _dedup_survey_period
-from workforge.plans import audit, kpis, measure_library, measures, movements, quality, reports, validation
+from workforge.plans import audit, cube, kpis, measure_library, measures, movements, people, quality, reports, restatement, standing, validation
 from workforge.plans import employee_history as history
-from workforge.session import join
+from workforge.session import join, new_run_dir
 from workforge.plans.warehouse import GOLD_TABLES, SILVER_TABLES, Warehouse, open_warehouse
+from workforge.sources.landed import read_aliases, read_landed
 from workforge.sources.schemas import FEEDS
 
 GOLD_COLUMNS = {
@@ -250,6 +251,34 @@ def headcount_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     return movements.headcount_bridge(wh, snapshot_by_version(spark, data_dir), _aliases(wh))
 
 
+def roll_forward_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each monthly refresh of a standing warehouse landed and held."""
+    warehouse_dir = new_run_dir(spark, "standing-warehouse")
+    return standing.StandingWarehouse(spark, warehouse_dir).refresh(read_landed(spark, data_dir), read_aliases(spark, data_dir))
+
+
+def dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline measures for every combination of year, quarter, department and location."""
+    return cube.dashboard_cube(warehouse(spark, data_dir))
+
+
+def restated_headcount(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly headcount and exits per standard department, as first reported and as known now."""
+    wh = warehouse(spark, data_dir)
+    return restatement.restated_headcount(wh, _aliases(wh))
+
+
+def reporting_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every active employee's full reporting line, with loops."""
+    return people.reporting_lines(warehouse(spark, data_dir))
+
+
+def tenure_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of staff expected to stay beyond each length of service, per standard department."""
+    wh = warehouse(spark, data_dir)
+    return people.tenure_survival(wh, _aliases(wh))
+
+
 def workforce_by_location_and_level(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly headcount, movements, tenure and voluntary attrition per location and job level, with the year before."""
     names = [

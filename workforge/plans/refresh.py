@@ -81,15 +81,27 @@ def refresh_warehouse(
     version = join(root, "versions", f"{run_id}-{stamp}-{uuid.uuid4().hex[:8]}")
     landed = land_feeds(spark, landing_dir, join(version, "landing"))
     wh = build_warehouse(spark, landed, version, cfg)
-    EmployeeHistoryStore(spark, join(root, "employee_history")).merge(landed["hris_employees"])
+    before = None if current is None else employee_history(spark, current["version"])
+    EmployeeHistoryStore(spark, join(version, "employee_history"), before).merge(landed["hris_employees"])
+    publish(wh, root, run_id, stamp)
+    register_published(spark, root, cfg)
+    return wh, published_validation(spark, root)
+
+
+def employee_history(spark: SparkSession, version: str) -> EmployeeHistoryStore:
+    """The employee history that belongs to a warehouse version."""
+    return EmployeeHistoryStore(spark, join(version, "employee_history"))
+
+
+def publish(wh: Warehouse, root: str, run_id: str, stamp: str) -> None:
+    """Validate a finished version and then, in one step, make it the one that readers open."""
+    spark, version = wh.spark, wh.root
     schemas = [(n, df.schema.json()) for layer in (wh.landed, wh.latest, wh.silver, wh.gold) for n, df in layer.items()]
     spark.createDataFrame(schemas, "name string, schema string").write.parquet(join(version, "schemas"))
     validation_results(wh).write.mode("overwrite").parquet(join(version, "validation"))
     spark.createDataFrame([(version, run_id, stamp)], "version string, run_id string, published_at string").write.mode(
         "overwrite"
     ).parquet(join(root, "published", f"{stamp}-{run_id}"))
-    register_published(spark, root, cfg)
-    return wh, published_validation(spark, root)
 
 
 def published_validation(spark: SparkSession, root: str) -> DataFrame:
@@ -104,7 +116,7 @@ def register_published(spark: SparkSession, root: str, cfg: WarehouseConfig = DE
     """Make the published tables and reports, and ``employee_history``, queryable by SQL in this session."""
     wh = open_published(spark, root, cfg)
     register_reports(wh)
-    history = EmployeeHistoryStore(spark, join(root, "employee_history")).dimension()
+    history = employee_history(spark, published_version(spark, root)).dimension()
     if history is not None:
         history.createOrReplaceTempView("employee_history")
     return wh

@@ -71,3 +71,9 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(p):
         return []
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder and all below it. Only for folders that the caller has made itself in the same run."""
+    p, fs = _fs(spark, path)
+    fs.delete(p, True)
