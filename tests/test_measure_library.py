@@ -82,7 +82,7 @@ def test_location_and_level_against_the_snapshot(spark, data_root, wh):
         months[r.DateSK] = months.get(r.DateSK, 0) + r.HeadcountFlag
     got = {(r.LocationName, r.LevelName, r.Year): r for r in rows}
     assert len(got) == len(rows)
-    assert max(year for _, _, year in got) <= wh.cfg.calendar_end.year
+    assert got.keys() == hires.keys()
     for cell, n in hires.items():
         assert got[cell].new_hires == n
         assert got[cell].current_headcount == last[cell][max(last[cell])]

@@ -8,7 +8,9 @@ standard names themselves; anything else passes through unchanged.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from workforge.functions.text import match_key
@@ -71,6 +73,45 @@ def standardize_names_report(silver: dict[str, DataFrame], aliases: DataFrame) -
     return out
 
 
+def _runs(spelling: str) -> Column:
+    """The different runs of three characters of a spelling with two spaces before and one after it."""
+    padded = F.concat(F.lit("  "), F.col(spelling), F.lit(" "))
+    return F.array_distinct(F.transform(F.sequence(F.lit(1), F.char_length(padded) - 2), lambda i: F.substring(padded, i, F.lit(3))))
+
+
+def propose_standard_names(silver: dict[str, DataFrame], aliases: DataFrame) -> DataFrame:
+    """For each department and location spelling the standard name of the known spelling most like it.
+
+    A listed alias is judged as if it were missing from the list, which shows how
+    far proposals can be trusted. Spellings are compared by the runs of three
+    characters they share; only spellings with a run in common meet.
+    """
+    found = standardize_names_report(silver, aliases).groupBy(F.col("column_name").alias("Kind"), match_key("original_value").alias("Spelling")).agg(F.sum("rows").alias("rows"))
+    kinds = sorted({kind for _, _, kind in STANDARDIZED_COLUMNS})
+    lookup = [name_lookup(aliases, kind).select(F.lit(kind).alias("Kind"), F.col("_nk").alias("other"), "standard") for kind in kinds]
+    known = reduce(DataFrame.union, lookup)
+    listed = aliases.where(F.col("kind").isin(kinds))
+    standards = listed.select(F.col("kind").alias("Kind"), match_key("standard_name").alias("Spelling")).distinct()
+    alias = listed.groupBy(F.col("kind").alias("Kind"), match_key("alias").alias("Spelling")).agg(F.min("standard_name").alias("KnownName"))
+    spellings = found.join(alias, ["Kind", "Spelling"], "full").join(F.broadcast(standards), ["Kind", "Spelling"], "left_anti")
+
+    own = spellings.select("Kind", "Spelling", _runs("Spelling").alias("runs"))
+    own = own.select("Kind", "Spelling", F.size("runs").alias("n"), F.explode("runs").alias("run"))
+    theirs = known.select("Kind", "other", "standard", _runs("other").alias("runs"))
+    theirs = sized_broadcast(theirs.select("Kind", "other", "standard", F.size("runs").alias("m"), F.explode("runs").alias("run")), ALIAS_MAX_ROWS)
+    pairs = own.join(theirs, ["Kind", "run"]).where("Spelling != other").groupBy("Kind", "Spelling", "other", "standard", "n", "m").agg(F.count("*").alias("both"))
+    alike = pairs.withColumn("Similarity", F.col("both") / (F.col("n") + F.col("m") - F.col("both")))
+    best = alike.groupBy("Kind", "Spelling").agg(F.min(F.struct((-F.col("Similarity")).alias("apart"), "standard")).alias("best"))
+    return spellings.join(best, ["Kind", "Spelling"], "left").select(
+        "Kind",
+        "Spelling",
+        F.coalesce("rows", F.lit(0)).cast("long").alias("RowCount"),
+        "KnownName",
+        F.col("best.standard").alias("ProposedName"),
+        F.coalesce(-F.col("best.apart"), F.lit(0.0)).alias("Similarity"),
+    )
+
+
 def standardize_silver(silver: dict[str, DataFrame], aliases: DataFrame) -> dict[str, DataFrame]:
     """The clean tables with department and location replaced by standard names."""
     out = dict(silver)

@@ -196,6 +196,12 @@ def standardize_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return names.standardize_names_report(wh.silver, _aliases(wh))
 
 
+def propose_standard_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A proposed standard name for every department and location spelling."""
+    wh = warehouse(spark, data_dir)
+    return names.propose_standard_names(wh.silver, _aliases(wh))
+
+
 def group_rejection_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reason group and application count of every rejection reason."""
     wh = warehouse(spark, data_dir)
@@ -212,7 +218,7 @@ def attrition_by_standard_department(spark: SparkSession, data_dir: str) -> Data
     wh = warehouse(spark, data_dir)
     std = names.standardize_silver(wh.silver, _aliases(wh))
     snapshot = facts.fact_employee_snapshot(std["silver_employees"], wh.cfg)
-    return reports.quarterly_department_attrition(snapshot, dimensions.dim_department(std))
+    return reports.quarterly_department_attrition(snapshot, dimensions.dim_department(std), rate_digits=5)
 
 
 def _history(wh: Warehouse) -> DataFrame:

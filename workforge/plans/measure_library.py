@@ -21,7 +21,7 @@ repeats across the cells of that attribute):
 Measures that compare with an earlier period (``attrition_py``,
 ``headcount_growth``, ``engagement_2q_ago``) move the fact's months forward
 before filtering and grouping, so a cell shows the value of the period that
-many months earlier.
+many months earlier. They open no cells of their own next to other measures.
 """
 
 from __future__ import annotations
@@ -219,14 +219,19 @@ def measures_at(wh: Warehouse, names: list[str], by: list[str] | None = None, fi
         keys = [b for b in by if b in ATTRIBUTES[fact]]
         cells = _cells(wh, fact, shift, keys, filters)
         side = cells.select(*keys, *[MEASURES[n].value().alias(n) for n in ms])
-        (full if keys == by else partial).append((keys, side, ms))
+        if keys == by:
+            full.append((shift, side, ms))
+        else:
+            partial.append((keys, side, ms))
     if full:
         cols = [n for _, _, ms in full for n in ms]
-        parts = [s.select(*by, *[(F.col(c) if c in ms else F.lit(None)).alias(c) for c in cols]) for _, s, ms in full]
+        unshifted = min(shift for shift, _, _ in full)
+        parts = [s.select(*by, *[(F.col(c) if c in ms else F.lit(None)).alias(c) for c in cols], F.lit(shift == unshifted).alias("_own")) for shift, s, ms in full]
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)
-        out = out.groupBy(*by).agg(*[F.first(c, ignorenulls=True).alias(c) for c in cols]) if len(parts) > 1 else out
+        if len(parts) > 1:
+            out = out.groupBy(*by).agg(*[F.first(c, ignorenulls=True).alias(c) for c in cols], F.bool_or("_own").alias("_own")).where("_own")
     else:
         keys, side, ms = partial.pop(0)
         out = side

@@ -189,20 +189,29 @@ def dq_constraints(wh: Warehouse) -> DataFrame:
     dimension member).
     """
     tables = {**wh.silver, **wh.gold}
+    not_null = {**NOT_NULL, **GOLD_NOT_NULL}
     parts = []
-    for table, cols in {**NOT_NULL, **GOLD_NOT_NULL}.items():
-        df = tables[table]
-        cells = F.array(*[F.struct(F.lit(c).alias("c"), F.col(c).isNull().alias("n")) for c in cols])
-        bad = df.select(_row_key(table).alias("record_key"), F.explode(cells).alias("x")).where(F.col("x.n"))
-        parts.append(bad.select(F.concat(F.lit("not_null:"), F.col("x.c")).alias("rule"), F.lit(table).alias("table_name"), "record_key"))
+    for table in dict.fromkeys([*not_null, *(fact for fact, *_ in FOREIGN_KEYS)]):
+        # All checks that need one row at a time share one pass over the table.
+        rows = tables[table]
+        checks = [F.struct(F.lit(f"not_null:{c}").alias("rule"), F.col(c).isNull().alias("bad")) for c in not_null.get(table, ())]
+        for fact, col, dim, dim_key in FOREIGN_KEYS:
+            if fact == table:
+                members = tables[dim].select(F.col(dim_key).alias("_fk"))
+                if fits_broadcast(members, wh.cfg.broadcast_max_rows):
+                    known = F.broadcast(members.where("_fk is not null").distinct().withColumnRenamed("_fk", f"_known_{col}"))
+                    rows = rows.join(known, F.col(col) == F.col(f"_known_{col}"), "left")
+                    checks.append(F.struct(F.lit(f"foreign_key:{col}").alias("rule"), F.col(f"_known_{col}").isNull().alias("bad")))
+                else:
+                    orphans = orphan_rows(tables[fact], col, members, wh.cfg.broadcast_max_rows)
+                    parts.append(_violations(orphans, f"foreign_key:{col}", fact, _row_key(fact)))
+        if checks:
+            broken = rows.select(_row_key(table).alias("record_key"), F.explode(F.filter(F.array(*checks), lambda x: x["bad"])).alias("x"))
+            parts.append(broken.select("x.rule", F.lit(table).alias("table_name"), "record_key"))
     for table, key in {**PRIMARY_KEYS, **SILVER_KEYS}.items():
         k = match_key(key) if table in SILVER_KEYS else F.col(key)
         dup = tables[table].groupBy(k.alias("_k")).agg(F.count(F.lit(1)).alias("n"), F.min(F.col(key).cast("string")).alias("record_key"))
         parts.append(_violations(dup.where((F.col("n") > 1) | F.col("_k").isNull()), "primary_key", table, "record_key"))
-    for fact, col, dim, dim_key in FOREIGN_KEYS:
-        members = tables[dim].select(F.col(dim_key).alias("_fk"))
-        orphans = orphan_rows(tables[fact], col, members, wh.cfg.broadcast_max_rows)
-        parts.append(_violations(orphans, f"foreign_key:{col}", fact, _row_key(fact)))
     return _union(parts)
 
 

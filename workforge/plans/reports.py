@@ -51,7 +51,8 @@ def headcount_trend(wh: Warehouse) -> DataFrame:
     )
 
 
-def quarterly_department_attrition(snapshot: DataFrame, dim_department: DataFrame) -> DataFrame:
+def quarterly_department_attrition(snapshot: DataFrame, dim_department: DataFrame, rate_digits: int = 9) -> DataFrame:
+    """Exits and voluntary attrition per quarter and department; a rate of more than ``rate_digits`` digits is NULL."""
     monthly = monthly_workforce(snapshot, ["DepartmentSK"])
     per = period_workforce(
         monthly.withColumn("Year", sk_year()).withColumn("Quarter", sk_quarter()),
@@ -64,7 +65,7 @@ def quarterly_department_attrition(snapshot: DataFrame, dim_department: DataFram
         F.col("exits").cast("long").alias("Terminations"),
         F.col("vol").cast("long").alias("VoluntaryTerminations"),
         half_up_ratio("hc", "months", 10, 1).alias("AvgMonthlyHeadcount"),
-        half_up_ratio(F.col("vol") * F.lit(100) * F.col("months"), F.col("hc"), 5, 1).alias(
+        half_up_ratio(F.col("vol") * F.lit(100) * F.col("months"), F.col("hc"), rate_digits, 1).alias(
             "QuarterlyVoluntaryAttritionPct"
         ),
     )
