@@ -2,7 +2,8 @@
 
 The trees see lexical features only: length, depth, digit ratio, entropy,
 parameter counts and how often the host's suffix was blocked among the
-labelled URLs.
+labelled URLs. A suffix whose labels are all alike says more about which URLs
+were labelled than about the others, so it counts as average.
 """
 
 from __future__ import annotations
@@ -74,13 +75,18 @@ def blocked_chance(urls: DataFrame, labelled: DataFrame, most_labelled: int = 20
     Both have the columns of ``lexical_features``. The trees are fitted to at
     most ``most_labelled`` rows, spread by hash; suffix statistics use all.
     With no labelled row the chance is 0; with one kind of label it is that label.
+    Repeated rows are judged alike and count each for itself in training.
     """
-    suffixes = saved(labelled.groupBy("suffix").agg(((F.sum("label") + 0.5) / (F.count("*") + 1)).alias("suffix_rate"), F.sum("label").alias("blocked"), F.count("*").alias("seen")), "suffixes")
+    suffixes = saved(labelled.groupBy("suffix").agg(((F.sum("label") + 0.5) / (F.count("*") + 1)).alias("share"), F.sum("label").alias("blocked"), F.count("*").alias("seen")), "suffixes")
     total = suffixes.agg(F.sum("blocked").alias("blocked"), F.sum("seen").alias("seen")).first()
     if not total.blocked or total.blocked == total.seen:
         return urls.withColumn("chance", F.lit(1.0 if total.blocked else 0.0))
-    base = F.lit(total.blocked / total.seen)
-    rates = suffixes.select("suffix", "suffix_rate")
+    mixed = suffixes.where("blocked > 0 and blocked < seen")
+    known = mixed.agg(F.sum("blocked").alias("blocked"), F.sum("seen").alias("seen")).first()
+    base = F.lit(((known.blocked or 0) + 0.5) / ((known.seen or 0) + 1))
+    # Both labels weigh the same in all: which URLs were labelled says nothing about how common blocks are.
+    weight = F.when(F.col("label") == 1, total.seen / (2 * total.blocked)).otherwise(total.seen / (2 * (total.seen - total.blocked)))
+    rates = mixed.select("suffix", F.col("share").alias("suffix_rate"))
 
     def vectors(rows: DataFrame) -> DataFrame:
         rated = rows.join(rates, "suffix", "left").withColumn("suffix_rate", F.coalesce("suffix_rate", base))
@@ -88,13 +94,13 @@ def blocked_chance(urls: DataFrame, labelled: DataFrame, most_labelled: int = 20
 
     spread = F.xxhash64(F.lit(seed), *[c for c in FEATURES if c != "suffix_rate"])
     some = saved(labelled.orderBy(spread).limit(most_labelled), "labelled-urls")
-    model = GBTClassifier(featuresCol="_features", labelCol="label", maxIter=trees, maxDepth=4, seed=seed).fit(vectors(some).select("_features", "label"))
+    model = GBTClassifier(featuresCol="_features", labelCol="label", weightCol="_weight", maxIter=trees, maxDepth=4, seed=seed).fit(vectors(some).select("_features", "label", weight.alias("_weight")))
     model = model.setRawPredictionCol("").setPredictionCol("").setProbabilityCol("_chances")
     return model.transform(vectors(urls)).withColumn("chance", vector_to_array("_chances")[1]).drop("_features", "_chances")
 
 
 def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every page's verdict: its URL's rule, else the trees fitted to the URLs that have one."""
+    """Every page's verdict: its URL's rule, else the trees fitted to the URLs that have one. Repeated pages get the same."""
     pages = lexical_features(match_rules(split_url(read_table(spark, data_dir, "pages").select("page_id", "url"))))
     labelled = pages.where("rule is not null").withColumn("label", (F.col("ruled") == "block").cast("double"))
     judged = blocked_chance(pages, labelled)
