@@ -13,6 +13,7 @@ nothing, however long it is.
 from __future__ import annotations
 
 import math
+import sys
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
@@ -162,15 +163,20 @@ def train(texts: list[tuple[str, int]], least_contexts: int = 5) -> SpanTagger:
     contexts: list[dict[str, set]] = [defaultdict(set), defaultdict(set)]
     sentences: list[tuple[list[str], int]] = []
     words = [0, 0]
-    for text, label in texts:
+    enough: set[str] = set()
+    for text, label in sorted(texts, key=lambda x: -x[1]):
+        if not label and not enough:
+            # Contexts in clean texts matter for stems only that toxic texts hold often enough.
+            enough = {stem for stem, seen in contexts[1].items() if len(seen) >= least_contexts} or {""}
         before = ""
         for sentence in regex.split(r"[.!?\n]", text.lower()):
-            own = regex.findall(r"\p{L}+", sentence)
+            own = [sys.intern(w) for w in regex.findall(r"\p{L}+", sentence)]
             words[label] += len(own)
             sentences += [(own[i : i + CHAIN], label) for i in range(0, len(own), CHAIN)]
             for word in own:
                 for stem in stems(word):
-                    contexts[label][stem].add(before)
+                    if label or stem in enough:
+                        contexts[label][stem].add(before)
                 before = word
     odds = {}
     for stem, seen in contexts[1].items():
