@@ -9,7 +9,7 @@ import pytest
 from workforge.operators.history import VERSION_COLUMNS, extract_rows, merge_history
 from workforge.plans import refresh
 from workforge.plans.warehouse import open_warehouse
-from workforge.sources.csv_landing import read_feed_files
+from workforge.sources.csv_landing import land_feeds, malformed_rows, read_feed_files, splittable_files
 from workforge.sources.landed import read_landed
 from workforge.sources.schemas import FEEDS, FEEDS_BY_NAME
 from workforge.streaming.incremental_landing import land_incremental, read_landed_incremental
@@ -69,6 +69,38 @@ def test_quoted_line_breaks_and_headers(spark, tmp_path):
         read_feed_files(spark, str(tmp_path), EMPLOYEES).collect()
 
 
+@pytest.mark.parametrize("ending", ["\n", "\r\n"])
+def test_large_files_are_split_and_land_alike(spark, tmp_path, ending):
+    head = ",".join(EMPLOYEES.columns) + ending
+    odd = ['a ""quoted"" word', "a, comma", "", " blank ", "İ"]
+    plain = "".join(_line(EMPLOYEES, employee_id=f"E{i}", termination_reason=odd[i % 5]).strip("\n") + ending for i in range(500))
+    for name, more in (("plain [1]", ""), ("broken", _line(EMPLOYEES, employee_id="X", termination_reason="moved\naway").strip("\n") + ending)):
+        (tmp_path / f"hris_employees_{name}.csv").write_bytes((head + plain + more).encode())
+    whole = sorted(tuple(r) for r in read_feed_files(spark, str(tmp_path), EMPLOYEES).fillna("(none)").collect())
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096b")
+    try:
+        in_parts, others = splittable_files(spark, str(tmp_path), EMPLOYEES, large=4096)
+        assert ["plain" in p for p in in_parts] == [True] and ["broken" in p for p in others] == [True]
+        rows = read_feed_files(spark, str(tmp_path), EMPLOYEES, large=4096)
+        assert rows.rdd.getNumPartitions() > 4
+        assert sorted(tuple(r) for r in rows.fillna("(none)").collect()) == whole and len(whole) == 1001
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_rows_with_a_wrong_number_of_fields_are_listed(spark, tmp_path):
+    for feed in FEEDS:
+        right = _line(feed, **{feed.key: "K1"})
+        (tmp_path / f"{feed.name}_1.csv").write_text(",".join(feed.columns) + "\n" + right)
+    long, short = right.strip("\n") + ",one more", "K3,E1"
+    (tmp_path / f"{feed.name}_2.csv").write_text(",".join(feed.columns) + "\n" + right + long + "\n" + short + "\n")
+    landed = land_feeds(spark, str(tmp_path), str(tmp_path / "tables"))
+    assert {name: df.count() for name, df in landed.items()} == {f.name: 4 if f is feed else 1 for f in FEEDS}
+    found = {tuple(r)[:2] + tuple(r)[3:] for r in malformed_rows(spark, str(tmp_path / "tables")).collect()}
+    assert found == {(feed.name, f"{feed.name}_2.csv", row) for row in (long, short)}
+
+
 def test_a_delivery_lands_once_and_a_new_one_under_its_name_too(spark, tmp_path):
     def deliver(folder: str, when: int) -> None:
         (tmp_path / "in" / folder).mkdir(parents=True)

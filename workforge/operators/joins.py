@@ -10,11 +10,6 @@ from pyspark.sql import types as T
 MAX_BROADCAST_BYTES = 128 * 1024 * 1024
 
 
-def row_count_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; stops counting early."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
 def _width(t: T.DataType) -> int:
     if isinstance(t, (T.StringType, T.BinaryType)):
         return 32
@@ -41,11 +36,11 @@ def row_width(df: DataFrame) -> int:
 def fits_broadcast(df: DataFrame, max_rows: int, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
     """Whether ``df`` has at most ``max_rows`` rows and an estimated size within ``max_bytes``.
 
-    The row count is taken by a bounded job and multiplied by the schema's
-    row width.
+    The row count is multiplied by the schema's row width. Each task counts its
+    own rows; for a stored table, file footers give the count.
     """
     rows = min(max_rows, max(1, max_bytes // row_width(df)))
-    return row_count_at_most(df, rows)
+    return df.count() <= rows
 
 
 def sized_broadcast(df: DataFrame, max_rows: int, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:

@@ -62,12 +62,15 @@ def time_to_hire(wh: Warehouse) -> DataFrame:
     """Days from application, and from requisition opening, to the accepted offer.
 
     The furthest-stage date of a hired application serves as the accepted
-    offer date. Only hired rows are joined to the requisitions.
+    offer date. Only hired rows that name a requisition are joined to it;
+    without a name they would all share one NULL key, and so one task.
     """
     f = wh.gold["fact_recruitment"].where((F.col("HiredFlag") == 1) & F.col("FurthestStageDate").isNotNull())
     f = f.select("DepartmentSK", "FurthestStageDate", sk_date("AppliedDateSK").alias("applied"), F.lower("ReqID").alias("_rk"))
     reqs = wh.silver["silver_requisitions"].select(F.lower("req_id").alias("_rk"), "opened_date")
-    j = lookup_join(f, reqs, "_rk", "left", wh.cfg.broadcast_max_rows)
+    named = F.col("_rk").isNotNull()
+    others = f.where(~named).withColumn("opened_date", F.lit(None).cast("date"))
+    j = lookup_join(f.where(named), reqs, "_rk", "left", wh.cfg.broadcast_max_rows).unionByName(others)
     agg = j.groupBy("DepartmentSK").agg(
         F.count(F.lit(1)).alias("Hires"),
         F.avg(F.datediff("FurthestStageDate", "applied").cast("double")).alias("AvgDaysApplyToAccept"),
@@ -113,10 +116,16 @@ def org_growth_rate(wh: Warehouse) -> DataFrame:
     )
 
 
+def snapshot_of(wh: Warehouse, year: int) -> DataFrame:
+    """The monthly snapshot of one year; only its partition is read where the table is partitioned."""
+    snap = wh.gold["fact_employee_snapshot"]
+    return snap.where(F.col("SnapshotYear") == year if "SnapshotYear" in snap.columns else sk_year() == year)
+
+
 def headcount_mix(wh: Warehouse) -> DataFrame:
     """Headcount on the reporting date by department, by location and by level, in one aggregate."""
     g = wh.gold
-    at = g["fact_employee_snapshot"].where((F.col("DateSK") == _sk(wh.cfg.as_of)) & (F.col("HeadcountFlag") == 1))
+    at = snapshot_of(wh, wh.cfg.as_of.year).where((F.col("DateSK") == _sk(wh.cfg.as_of)) & (F.col("HeadcountFlag") == 1))
     sets = at.groupingSets(
         [["DepartmentSK"], ["LocationSK"], ["JobLevelSK"]], "DepartmentSK", "LocationSK", "JobLevelSK"
     ).agg(F.count(F.lit(1)).alias("Headcount"))
@@ -301,10 +310,7 @@ def executive_summary(wh: Warehouse) -> DataFrame:
     as_of = wh.cfg.as_of
     year = as_of.year
     quarter = (as_of.month + 2) // 3
-    snap = g["fact_employee_snapshot"].where(F.col("SnapshotYear") == year) if "SnapshotYear" in g[
-        "fact_employee_snapshot"
-    ].columns else g["fact_employee_snapshot"].where(sk_year() == year)
-    monthly = monthly_workforce(snap, []).withColumn("q", sk_quarter())
+    monthly = monthly_workforce(snapshot_of(wh, year), []).withColumn("q", sk_quarter())
     in_q = F.col("q") == quarter
     wf = monthly.agg(
         F.sum(F.when(F.col("DateSK") == _sk(as_of), F.col("hc"))).alias("TotalHeadcount"),
