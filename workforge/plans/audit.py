@@ -8,6 +8,8 @@ to the source. Landed rows = clean rows + quarantined rows, per feed.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,38 +17,37 @@ from workforge.functions.dates import QUARTER_LABEL, iso_date
 from workforge.functions.text import match_key
 from workforge.operators.dedup import latest_rows
 from workforge.operators.joins import lookup_join
-from workforge.plans.warehouse import Warehouse, publish_layer
+from workforge.plans.warehouse import Warehouse, publish_layer, row_counts
 from workforge.session import join
 from workforge.sources.schemas import FEEDS, Feed
 
 
-def _count(df: DataFrame, alias: str) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).cast("long").alias(alias))
+def _counted(wh: Warehouse, table: str) -> DataFrame:
+    """One row with the ``row_counts`` of a table: as observed when it was written, else counted now."""
+    seen = wh.counts.get(table)
+    if not seen:
+        return wh.table(table).agg(*row_counts(table))
+    return wh.spark.range(1).select(*[F.lit(seen.get(c)).cast("long").alias(c) for c in ("rows", "null_scores")])
 
 
 def load_audit(wh: Warehouse) -> DataFrame:
-    la, s, g = wh.landed, wh.silver, wh.gold
-    pairs = [(f.silver, la[f.name], s[f.silver]) for f in FEEDS] + [
-        ("fact_recruitment", s["silver_candidates"], g["fact_recruitment"]),
-        ("fact_survey", s["silver_survey"], g["fact_survey"]),
-        ("fact_employee_snapshot", s["silver_employees"], g["fact_employee_snapshot"]),
-    ]
+    """Rows into and out of every clean table and fact.
+
+    Tables that this session wrote are not read again; landed feeds are counted.
+    """
+    sources = {f.silver: f.name for f in FEEDS} | {
+        "fact_recruitment": "silver_candidates",
+        "fact_survey": "silver_survey",
+        "fact_employee_snapshot": "silver_employees",
+    }
     parts = []
-    for name, src, dst in pairs:
-        if name in ("silver_survey", "fact_survey"):
-            score = "score" if name == "silver_survey" else "Score"
-            out = dst.agg(F.count(F.lit(1)).cast("long").alias("rows_out"), F.count_if(F.col(score).isNull()).cast("long").alias("null_scores"))
-        else:
-            out = dst.agg(F.count(F.lit(1)).cast("long").alias("rows_out"), F.lit(None).cast("long").alias("null_scores"))
-        row = _count(src, "rows_in").withColumn("_one", F.lit(1)).join(F.broadcast(out.withColumn("_one", F.lit(1))), "_one")
-        dropped = F.lit(None).cast("long") if name == "fact_employee_snapshot" else (F.col("rows_in") - F.col("rows_out"))
-        parts.append(
-            row.select(F.lit(name).alias("table_name"), "rows_in", "rows_out", dropped.alias("dropped"), "null_scores")
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    for table, source in sources.items():
+        into = _counted(wh, source).select(F.col("rows").alias("rows_in"), F.lit(1).alias("_one"))
+        out = _counted(wh, table).select(F.col("rows").alias("rows_out"), "null_scores", F.lit(1).alias("_one"))
+        # A snapshot row is a month of an employee, so the difference says nothing there.
+        dropped = F.lit(None).cast("long") if table == "fact_employee_snapshot" else F.col("rows_in") - F.col("rows_out")
+        parts.append(into.join(F.broadcast(out), "_one").select(F.lit(table).alias("table_name"), "rows_in", "rows_out", dropped.alias("dropped"), "null_scores"))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def _kept_row_reason(feed: Feed) -> Column:

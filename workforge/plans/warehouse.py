@@ -12,7 +12,7 @@ import os
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from workforge.config import DEFAULT_CONFIG, WarehouseConfig
@@ -37,6 +37,7 @@ GOLD_TABLES = (
 )
 # Written partitioned by year so date-bounded reports read only their years.
 PARTITIONED = {"fact_employee_snapshot": "SnapshotYear"}
+SCORES = {"silver_survey": "score", "fact_survey": "Score"}
 
 
 def build_latest(landed: dict[str, DataFrame]) -> dict[str, DataFrame]:
@@ -80,12 +81,21 @@ def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> No
     w.parquet(path)
 
 
-def publish_layer(spark: SparkSession, tables: dict[str, DataFrame], root: str) -> dict[str, DataFrame]:
+def row_counts(table: str) -> list[Column]:
+    """``rows``, and ``null_scores`` for tables with scores."""
+    missing = F.count_if(F.col(SCORES[table]).isNull()) if table in SCORES else F.max(F.lit(None).cast("long"))
+    return [F.count(F.lit(1)).alias("rows"), missing.alias("null_scores")]
+
+
+def publish_layer(
+    spark: SparkSession, tables: dict[str, DataFrame], root: str, counts: dict[str, dict] | None = None
+) -> dict[str, DataFrame]:
     """Write each table under ``root`` (replacing it) and read it back.
 
     The tables of one layer do not depend on each other, so their write
     jobs are submitted together and share the cluster; a failure of any
-    write fails the layer.
+    write fails the layer. ``counts`` receives the ``row_counts`` of each
+    table, observed in the tasks that write it.
     """
 
     def write(item: tuple[str, DataFrame]) -> tuple[str, DataFrame]:
@@ -94,7 +104,12 @@ def publish_layer(spark: SparkSession, tables: dict[str, DataFrame], root: str)
         part = PARTITIONED.get(name)
         if part == "SnapshotYear":
             df = df.withColumn("SnapshotYear", (F.col("DateSK") / 10000).cast("int"))
-        write_table(df, path, part)
+        if counts is None:
+            write_table(df, path, part)
+        else:
+            seen = Observation()
+            write_table(df.observe(seen, *row_counts(name)), path, part)
+            counts[name] = seen.get
         return name, spark.read.schema(df.schema).parquet(path)
 
     with ThreadPoolExecutor(max_workers=max(1, min(len(tables), 8))) as pool:
@@ -112,6 +127,7 @@ class Warehouse:
     gold: dict[str, DataFrame]
     latest: dict[str, DataFrame] = field(default_factory=dict)
     memo: dict = field(default_factory=dict)
+    counts: dict[str, dict] = field(default_factory=dict)
 
     def latest_rows(self, feed: str) -> DataFrame:
         """The landed row kept per key of ``feed`` (written during the build when available)."""
@@ -145,10 +161,11 @@ def build_warehouse(
     runs once per build.
     """
     latest = publish_layer(spark, build_latest(landed), join(root, "latest"))
-    silver = publish_layer(spark, build_silver(landed, latest), join(root, "silver"))
-    dims = publish_layer(spark, build_dimensions(spark, silver, cfg), join(root, "gold"))
-    fct = publish_layer(spark, build_facts(silver, dims, cfg), join(root, "gold"))
-    return Warehouse(spark, cfg, root, landed, aliases, silver, {**dims, **fct}, latest)
+    counts: dict[str, dict] = {}
+    silver = publish_layer(spark, build_silver(landed, latest), join(root, "silver"), counts)
+    dims = publish_layer(spark, build_dimensions(spark, silver, cfg), join(root, "gold"), counts)
+    fct = publish_layer(spark, build_facts(silver, dims, cfg), join(root, "gold"), counts)
+    return Warehouse(spark, cfg, root, landed, aliases, silver, {**dims, **fct}, latest, counts=counts)
 
 
 _OPEN: dict[tuple, Warehouse] = {}
