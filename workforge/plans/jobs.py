@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from workforge.operators.dedup import kept_rows_report
 from workforge.operators import dimensions, facts, names
 from workforge.operators.survey_period import dedup_survey_period as _dedup_survey_period
-from workforge.plans import audit, cube, kpis, measure_library, measures, movements, people, quality, reports, restatement, standing, validation
+from workforge.plans import audit, cube, deliveries, kpis, measure_library, measures, movements, people, quality, reports, restatement, standing, validation
 from workforge.plans import employee_history as history
 from workforge.session import join, new_run_dir
 from workforge.plans.warehouse import GOLD_TABLES, SILVER_TABLES, Warehouse, open_warehouse
@@ -285,6 +285,17 @@ def tenure_survival(spark: SparkSession, data_dir: str) -> DataFrame:
     return people.tenure_survival(wh, _aliases(wh))
 
 
+def workforce_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staff expected to remain each month of the coming year, and the hires needed, per standard department."""
+    wh = warehouse(spark, data_dir)
+    return people.workforce_plan(wh, _aliases(wh))
+
+
+def profile_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Blanks and new values of every column of every delivered file, next to earlier deliveries."""
+    return deliveries.profile_deliveries(read_landed(spark, data_dir))
+
+
 def workforce_by_location_and_level(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly headcount, movements, tenure and voluntary attrition per location and job level, with the year before."""
     names = [

@@ -1,4 +1,4 @@
-"""Who reports to whom, however far up, and how long people stay."""
+"""Who reports to whom, however far up, how long people stay, and how many to hire."""
 
 from __future__ import annotations
 
@@ -87,6 +87,13 @@ def reporting_lines(wh: Warehouse) -> DataFrame:
     )
 
 
+def _department_staff(wh: Warehouse, aliases: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Employees ``n`` per standard department ``_k``, hire date and exit date; and the ``DepartmentName`` of each department ``_named``."""
+    equal = wh.silver["silver_employees"].groupBy("department", "hire_date", "termination_date").agg(F.count("*").alias("n"))
+    staff = standardize(equal, "department", aliases, "department").withColumn("_k", F.lower("department"))
+    return staff, staff.groupBy("_k").agg(F.min("department").alias("DepartmentName")).withColumnRenamed("_k", "_named")
+
+
 def tenure_survival(wh: Warehouse, aliases: DataFrame) -> DataFrame:
     """Share of staff expected to stay beyond each tenure at which somebody left, per standard department.
 
@@ -94,10 +101,8 @@ def tenure_survival(wh: Warehouse, aliases: DataFrame) -> DataFrame:
     before the first extract from then on (a product-limit estimate).
     """
     as_of, start = lit_date(wh.cfg.as_of), lit_date(wh.cfg.calendar_start)
-    equal = wh.silver["silver_employees"].groupBy("department", "hire_date", "termination_date").agg(F.count("*").alias("n"))
-    named = standardize(equal, "department", aliases, "department").withColumn("_k", F.lower("department"))
-    spelling = named.groupBy("_k").agg(F.min("department").alias("DepartmentName")).withColumnRenamed("_k", "_named")
-    seen = named.withColumns({"_from": F.greatest("hire_date", start), "_to": F.least("termination_date", as_of)}).where("_from <= _to")
+    staff, spelling = _department_staff(wh, aliases)
+    seen = staff.withColumns({"_from": F.greatest("hire_date", start), "_to": F.least("termination_date", as_of)}).where("_from <= _to")
     tenure = lambda day: F.datediff(day, "hire_date")
     left = F.coalesce(F.col("termination_date") <= as_of, F.lit(False))
     # Staff enter the count at their first observed tenure and leave it the day after their last.
@@ -112,3 +117,65 @@ def tenure_survival(wh: Warehouse, aliases: DataFrame) -> DataFrame:
     exits = daily.withColumn("AtRisk", F.sum("change").over(order)).where("Exits > 0")
     survival = exits.withColumn("Survival", F.product(1 - F.col("Exits") / F.col("AtRisk")).over(order))
     return survival.join(spelling, F.col("_k").eqNullSafe(F.col("_named"))).select("DepartmentName", "TenureDays", "AtRisk", "Exits", "Survival")
+
+
+def workforce_plan(wh: Warehouse, aliases: DataFrame) -> DataFrame:
+    """Per standard department and month-end of the coming year: staff expected to remain, and hires needed to hold today's headcount.
+
+    Someone's chance of staying until a day is the share of staff that outlasted
+    the tenures in between (``tenure_survival``), unless their exit is already
+    recorded. Known joiners reduce the hires needed; open requisitions stand
+    beside them for comparison. HiresNeeded is negative where more people join
+    than are expected to leave.
+    """
+    today = lit_date(wh.cfg.as_of)
+    staff, spelling = _department_staff(wh, aliases)
+    month_ends = [F.last_day(F.add_months(today, n)) for n in range(1, 13)]
+    dated = staff.where(F.coalesce(F.col("termination_date") > today, F.lit(True))).select(
+        "_k", "hire_date", "termination_date", "n", F.explode(F.array(today, *month_ends)).alias("PlanDate")
+    )
+
+    # One row per tenure with exits, and one per group of staff and date, which reads what has gone before it.
+    # Tenures that nobody outlasted are counted apart, as they have no logarithm.
+    stay = 1 - F.col("Exits") / F.col("AtRisk")
+    curve = tenure_survival(wh, aliases).select(
+        F.lower("DepartmentName").alias("_k"), "TenureDays", F.when(stay > 0, F.log(stay)).otherwise(0.0).alias("_log"), (stay <= 0).cast("int").alias("_last")
+    )
+    present = dated.where(F.col("hire_date") <= today).withColumn("TenureDays", F.datediff("PlanDate", "hire_date"))
+    so_far = Window.partitionBy("_k").orderBy("TenureDays").rangeBetween(Window.unboundedPreceding, 0)
+    passed = present.unionByName(curve, allowMissingColumns=True).withColumns({"_log": F.sum("_log").over(so_far), "_last": F.sum("_last").over(so_far)})
+    group = Window.partitionBy("_k", "hire_date", "termination_date")
+    since = passed.where("PlanDate is not null").withColumns({c: F.coalesce(c, F.lit(0)) for c in ("_log", "_last")})
+    since = since.withColumns({"_log": F.col("_log") - F.max("_log").over(group), "_last": F.col("_last") - F.min("_last").over(group)})
+    chance = (
+        F.when(F.col("termination_date").isNotNull(), (F.col("termination_date") > F.col("PlanDate")).cast("double"))
+        .when(F.col("_last") > 0, 0.0)
+        .otherwise(F.exp("_log"))
+    )
+    # Added as decimals, the sum does not depend on the order of rows and never rises from month to month.
+    remaining = since.groupBy("_k", "PlanDate").agg(
+        F.sum("n").alias("Headcount"), F.sum(chance.cast("decimal(19,18)") * F.col("n").cast("decimal(10,0)")).cast("double").alias("ExpectedStaff")
+    )
+
+    there = (F.col("hire_date") <= F.col("PlanDate")) & F.coalesce(F.col("termination_date") > F.col("PlanDate"), F.lit(True))
+    joiners = dated.where((F.col("hire_date") > today) & there).groupBy("_k", "PlanDate").agg(F.sum("n").alias("joiners"))
+    asked = wh.silver["silver_requisitions"].where("status = 'Open'").groupBy("department").agg(F.count("*").alias("n"))
+    asked = standardize(asked, "department", aliases, "department").groupBy(F.lower("department").alias("_asked")).agg(F.sum("n").alias("open"))
+    # From here on there is a row per department and month.
+    joiners = joiners.withColumnsRenamed({"_k": "_joined", "PlanDate": "_date"})
+    plan = (
+        remaining.where(F.col("PlanDate") > today)
+        .join(joiners, F.col("_k").eqNullSafe(F.col("_joined")) & (F.col("PlanDate") == F.col("_date")), "left")
+        .join(asked, F.col("_k").eqNullSafe(F.col("_asked")), "left")
+        .join(spelling, F.col("_k").eqNullSafe(F.col("_named")))
+        .withColumn("KnownJoiners", F.coalesce("joiners", F.lit(0)).cast("long"))
+    )
+    return plan.select(
+        "PlanDate",
+        "DepartmentName",
+        "Headcount",
+        "ExpectedStaff",
+        "KnownJoiners",
+        (F.col("Headcount") - F.col("ExpectedStaff") - F.col("KnownJoiners")).alias("HiresNeeded"),
+        F.coalesce("open", F.lit(0)).cast("long").alias("OpenRequisitions"),
+    )
