@@ -20,15 +20,15 @@ def _landed(spark, feed, rows):
     return spark.createDataFrame([tuple(r.get(n) for n in names) for r in rows], schema)
 
 
-@pytest.mark.parametrize("max_rows", [1000, 0])
-def test_employee_reasons(spark, max_rows):
+@pytest.mark.parametrize("max_rows, crowd", [(1000, 100), (0, 100), (1000, 1), (0, 1)])
+def test_employee_reasons(spark, max_rows, crowd):
     feed = FEEDS_BY_NAME["hris_employees"]
     old = {"employee_id": " e1 ", "hire_date": "2020-01-01", "dw_load_date": JAN, "dw_source_file": "jan"}
     new = {"employee_id": "E1", "hire_date": "2020-01-01", "dw_load_date": FEB, "dw_source_file": "feb"}
     no_date = {"employee_id": "E2", "hire_date": "01/02/2020", "dw_load_date": JAN, "dw_source_file": "jan"}
     no_key = {"employee_id": "  ", "hire_date": "2020-01-01", "dw_load_date": JAN, "dw_source_file": "jan"}
     landed = _landed(spark, feed, [old, new, new, new, no_date, no_date, no_key, no_key])
-    out = quarantined(landed, feed, max_rows)
+    out = quarantined(landed, feed, max_rows, crowd)
     assert set(landed.columns) < set(out.columns)
     got = Counter((r.employee_id, r.hire_date, r.dw_source_file, r.record_key, r.reason) for r in out.collect())
     assert got == {
@@ -51,3 +51,10 @@ def test_survey_reasons(spark):
     ]
     got = {r.response_id: r.reason for r in quarantined(_landed(spark, feed, rows), feed, 1000).collect()}
     assert got == {"r2": "blank_employee", "r3": "bad_quarter", "r4": "missing_category"}
+
+
+def test_rows_are_sent_on_once_and_not_joined(spark):
+    feed = FEEDS_BY_NAME["hris_employees"]
+    landed = _landed(spark, feed, [{"employee_id": f"E{i}", "dw_load_date": JAN, "dw_source_file": "jan"} for i in range(9)])
+    plan = quarantined(landed, feed, 0)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Join" not in plan

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from workforge.functions.dates import QUARTER_LABEL, iso_date
 from workforge.functions.text import match_key
-from workforge.operators.dedup import latest_rows
+from workforge.operators.dedup import CROWD, latest_of_crowded, mark_superseded, split_crowded
 from workforge.operators.joins import lookup_join
 from workforge.plans.warehouse import Warehouse, publish_layer, row_counts
 from workforge.session import join
@@ -24,9 +24,10 @@ from workforge.sources.schemas import FEEDS, Feed
 
 def _counted(wh: Warehouse, table: str) -> DataFrame:
     """One row with the ``row_counts`` of a table: as observed when it was written, else counted now."""
+    rows = wh.table(table)  # written now at the latest
     seen = wh.counts.get(table)
     if not seen:
-        return wh.table(table).agg(*row_counts(table))
+        return rows.agg(*row_counts(table))
     return wh.spark.range(1).select(*[F.lit(seen.get(c)).cast("long").alias(c) for c in ("rows", "null_scores")])
 
 
@@ -64,32 +65,45 @@ def _kept_row_reason(feed: Feed) -> Column:
     )
 
 
-def quarantined(landed: DataFrame, feed: Feed, max_rows: int, kept_rows: DataFrame | None = None) -> DataFrame:
+def quarantined(landed: DataFrame, feed: Feed, max_rows: int, crowd: int = CROWD) -> DataFrame:
     """Landed rows of one feed that the cleaner leaves out, one for each landed row.
 
     All source columns are unchanged; ``record_key`` and ``reason`` are added.
+    The rows of a key meet once, where the kept one is told from the others; rows
+    without a key, and those of the few keys with very many rows, stay where they are.
+    """
+    cols = [*feed.columns, "dw_load_date", "dw_source_file"]
+    key = F.trim(F.col(feed.key))
+    without_key = landed.where(key.isNull() | (key == "")).select(*cols, F.lit(None).cast("string").alias("record_key"), F.lit("blank_key").alias("reason"))
+    few, many = split_crowded(landed, feed, crowd)
+    reason = F.when(F.col("superseded"), F.lit("superseded")).otherwise(_kept_row_reason(feed))
+    out = without_key.unionByName(mark_superseded(few, feed).select(*cols, key.alias("record_key"), reason.alias("reason")).where("reason is not null"))
+    return out if many is None else out.unionByName(_quarantined_of_crowded(many, feed, max_rows))
+
+
+def _quarantined_of_crowded(landed: DataFrame, feed: Feed, max_rows: int) -> DataFrame:
+    """``quarantined`` for rows whose keys have very many rows each.
+
     Rows are compared with the row kept for their key by load time, file and a
     64-bit hash of the values. Only exact copies of kept rows are counted,
-    combined map-side; rows without a key take no part in the join.
+    combined map-side.
     """
     cols = [*feed.columns, "dw_load_date", "dw_source_file"]
     key = F.trim(F.col(feed.key))
-    blank = key.isNull() | (key == "")
-    kept = (kept_rows if kept_rows is not None else latest_rows(landed, feed)).withColumn("_k", match_key(feed.key))
+    kept = latest_of_crowded(landed, feed).withColumns({"record_key": key, "_k": match_key(feed.key)})
     values = F.xxhash64(*[F.coalesce(F.col(c), F.lit("\0")) for c in feed.columns])
     version = F.struct("dw_load_date", "dw_source_file", values.alias("values"))
 
-    named = landed.where(~blank).select(*cols, match_key(feed.key).alias("_k"), version.alias("_own"))
+    named = landed.select(*cols, match_key(feed.key).alias("_k"), version.alias("_own"))
     compared = lookup_join(named, kept.select("_k", version.alias("_kept")), "_k", "left", max_rows)
     same = F.col("_own").eqNullSafe(F.col("_kept"))
     copies = compared.where(same).groupBy("_k").agg((F.count(F.lit(1)) - 1).alias("n")).where("n > 0")
 
     superseded = F.lit("superseded").alias("reason")
-    without_key = landed.where(blank).select(*cols, F.lit(None).cast("string").alias("record_key"), F.lit("blank_key").alias("reason"))
     older = compared.where(~same).select(*cols, key.alias("record_key"), superseded)
     repeated = expand_copies(kept.join(copies, "_k").select(*cols, "record_key", superseded, "n"))
     unusable = kept.select(*cols, "record_key", _kept_row_reason(feed).alias("reason")).where("reason is not null")
-    return without_key.unionByName(older).unionByName(repeated).unionByName(unusable)
+    return older.unionByName(repeated).unionByName(unusable)
 
 
 COPY_CHUNK = 10_000
@@ -116,7 +130,7 @@ def quarantine_tables(wh: Warehouse) -> dict[str, DataFrame]:
     """The quarantine of each feed, written beside the clean tables with all source columns."""
     tables = wh.memo.get("quarantine")
     if tables is None:
-        rows = {f.name: quarantined(wh.landed[f.name], f, wh.cfg.broadcast_max_rows, wh.latest_rows(f.name)) for f in FEEDS}
+        rows = {f.name: quarantined(wh.landed[f.name], f, wh.cfg.broadcast_max_rows) for f in FEEDS}
         tables = wh.memo["quarantine"] = publish_layer(wh.spark, rows, join(wh.root, "quarantine"))
     return tables
 
