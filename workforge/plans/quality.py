@@ -7,14 +7,15 @@ anti-joins and unpivots over whole tables; nothing is sampled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from workforge.functions.dates import lit_date
 from workforge.functions.text import match_key
 from workforge.operators.joins import fits_broadcast, sized_broadcast, unmatched_keys
 from workforge.plans.reports import engagement_trend
-from workforge.plans.warehouse import Warehouse
+from workforge.plans.warehouse import Warehouse, write_table
+from workforge.session import new_run_dir
 from workforge.sources.schemas import NOT_NULL, TEXT_LIMITS
 
 VIOLATION_COLUMNS = ["rule", "table_name", "record_key"]
@@ -210,11 +211,26 @@ def dq_constraints(wh: Warehouse) -> DataFrame:
             parts.append(broken.select("x.rule", F.lit(table).alias("table_name"), "record_key"))
     for table, key in {**PRIMARY_KEYS, **SILVER_KEYS}.items():
         k = match_key(key) if table in SILVER_KEYS else F.col(key)
-        dup = tables[table].groupBy(k.alias("_k")).agg(F.count(F.lit(1)).alias("n"), F.min(F.col(key).cast("string")).alias("record_key"))
-        parts.append(_violations(dup.where((F.col("n") > 1) | F.col("_k").isNull()), "primary_key", table, "record_key"))
+        parts.append(_violations(repeated_keys(tables[table], key, k, wh.cfg.broadcast_max_rows), "primary_key", table, "record_key"))
     return _union(parts)
 
 
+def repeated_keys(table: DataFrame, key: str, k: Column, max_rows: int) -> DataFrame:
+    """``record_key``: one row per value of ``k`` that several rows share, and one for NULL; the smallest ``key`` stands for them.
+
+    Rows are counted by a 64-bit number of their key, which keeps the counts
+    narrow. Only rows whose number comes more than once are compared by the key itself.
+    """
+    spark = table.sparkSession
+    numbered = table.select(key, k.alias("_k")).withColumn("_h", F.xxhash64("_k"))
+    counts = numbered.groupBy("_h").agg(F.count(F.lit(1)).alias("n"), F.count("_k").alias("named"))
+    path = new_run_dir(spark, "repeated-keys")
+    write_table(counts.where("n > 1 or named = 0").select("_h"), path)
+    suspects = numbered.join(sized_broadcast(spark.read.schema("_h long").parquet(path), max_rows), "_h", "left_semi")
+    groups = suspects.groupBy("_k").agg(F.count(F.lit(1)).alias("n"), F.min(F.col(key).cast("string")).alias("record_key"))
+    return groups.where((F.col("n") > 1) | F.col("_k").isNull()).select("record_key")
+
+
 def orphan_rows(fact: DataFrame, col: str, members: DataFrame, max_rows: int) -> DataFrame:
     """Rows of ``fact`` whose ``col`` is NULL or has no row in ``members`` (column ``_fk``).
 
