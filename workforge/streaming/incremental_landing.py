@@ -44,8 +44,10 @@ def _writer(spark: SparkSession, table_root: str, feed: Feed):
         seen = _earlier_deliveries(spark, index_root, batch_id)
         if seen is not None:
             files = files.join(sized_broadcast(seen, MAX_BROADCAST_FILE_NAMES), delivery, "left_anti")
-        files.select(*delivery).write.mode("overwrite").parquet(join(index_root, f"batch={batch_id}"))
-        rows = batch.join(sized_broadcast(files.select("_path"), MAX_BROADCAST_FILE_NAMES), "_path", "left_semi")
+        index = join(index_root, f"batch={batch_id}")
+        files.write.mode("overwrite").parquet(index)
+        new = spark.read.schema("_path string").parquet(index)  # read back, so that the files are not parsed again for it
+        rows = batch.join(sized_broadcast(new, MAX_BROADCAST_FILE_NAMES), "_path", "left_semi")
         rows.select(*feed.columns, "dw_load_date", "dw_source_file").write.mode("overwrite").parquet(join(data_root, f"batch={batch_id}"))
 
     return write_batch
