@@ -21,7 +21,7 @@ from workforge.llm.quality_net import train as train_quality
 from workforge.llm.quality_rules import judge, keep_good
 from workforge.llm.repeats import remove_repeats
 from workforge.llm.sharding import shuffle_into_shards
-from workforge.llm.shingle_join import near_duplicate_groups
+from workforge.llm.shingle_join import FIRSTS, _open_pairs, near_duplicate_groups
 from workforge.llm.toxic_spans import score_documents as score_toxicity
 from workforge.llm.toxic_spans import train as train_toxicity
 from workforge.llm.url_model import blocked_chance, lexical_features, match_rules, split_url
@@ -93,6 +93,13 @@ def test_near_duplicates_match_all_pairs(docs, k, percent):
     assert got == {i: (len(s), parent[i]) for i, s in enumerate(sets)}
 
 
+def test_pairs_that_share_many_prefixes_meet_once(spark):
+    # Classes 1 to 3 share 40 prefixes. Class 4 shares only its last prefix with them, beyond its first ones.
+    rows = [(p, c) for p in range(100, 140) for c in (1, 2, 3)] + [(p, 4) for p in [*range(2 * FIRSTS), 139]]
+    members = spark.createDataFrame([(p, 50, c, [7, 7, 7, 7], c) for p, c in rows], "prefix long, size int, class long, bits array<long>, component long")
+    assert sorted(map(tuple, _open_pairs(members, 80).collect())) == [(1, 2), (1, 3), (1, 4), (2, 3), (2, 4), (3, 4)]
+
+
 def test_near_duplicates_of_nothing(empty):
     assert near_duplicate_groups(empty).count() == 0
 

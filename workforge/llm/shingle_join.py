@@ -12,7 +12,8 @@ have identical prefixes. The join
 3. tests the members of each prefix against the most central of them, which
    joins most of a family of copies,
 4. filters pairs of groups by size and by components joined so far, expands what
-   is left to members, and verifies those.
+   is left to members, each pair under the first prefix that it shares, and
+   verifies those.
 
 A compact bitmap of each set bounds the difference of two sets from below, so
 full sets are fetched for pairs that very likely link only. Shingles that stand
@@ -45,6 +46,8 @@ FILTER_BITS = 1 << 25
 DEALS = 6
 #: Shingles whose prefixes are made at a time.
 HELD = 1 << 19
+#: Prefixes kept of each set to tell whether a pair has met before. Fewer let more pairs meet again, and never lose one.
+FIRSTS = 16
 
 
 def _fingerprint(tokens: np.ndarray) -> int:
@@ -335,16 +338,35 @@ def _links(source: DataFrame, described: DataFrame, length: int, percent: int, s
 
     found = connected_components(links).withColumnRenamed("node", "class")
     placed = save(members.drop("central").join(found, "class", "left").withColumn("component", F.coalesce("component", "class")), "placed-members")
-    group = placed.groupBy("prefix", "size").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    rest = _open_pairs(save(_contested(placed), "contested-members"), percent)
+    return links.union(_verified(rest, source, length, percent))
+
+
+def _contested(placed: DataFrame) -> DataFrame:
+    """The members of prefixes that hold several components; others have nothing left to join."""
+    several = placed.groupBy("prefix").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
+    return placed.join(several.select("prefix"), "prefix", "left_semi")
+
+
+def _open_pairs(members: DataFrame, percent: int) -> DataFrame:
+    """Pairs (``a``, ``b``) of different components that share a prefix and that sizes and bitmaps allow to link.
+
+    Similar sets share many prefixes. A pair is left out where both sets have a
+    lower prefix in common among their first ones, as it meets there too.
+    """
+    firsts = members.groupBy("class").agg(F.slice(F.sort_array(F.collect_list("prefix")), 1, FIRSTS).alias("firsts"))
+    members = members.join(firsts, "class").withColumn("earlier", F.filter("firsts", lambda p: p < F.col("prefix"))).drop("firsts")
+    group = members.groupBy("prefix", "size").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     other = group.select("prefix", *(F.col(c).alias(f"{c}_2") for c in ("size", "low", "high")))
     joined = (F.col("low") == F.col("high_2")) & (F.col("high") == F.col("low_2"))
-    open_pairs = group.join(other, "prefix").where((F.col("size") <= F.col("size_2")) & _sizes_allow(F.col("size"), F.col("size_2"), percent) & ~joined)
-    second = placed.select("prefix", *(F.col(c).alias(f"{c}_2") for c in ("size", "class", "bits", "component")))
-    expanded = open_pairs.select("prefix", "size", "size_2").join(placed, ["prefix", "size"]).join(second, ["prefix", "size_2"])
+    open_groups = group.join(other, "prefix").where((F.col("size") <= F.col("size_2")) & _sizes_allow(F.col("size"), F.col("size_2"), percent) & ~joined)
+    second = members.select("prefix", *(F.col(c).alias(f"{c}_2") for c in ("size", "class", "bits", "component", "earlier")))
+    expanded = open_groups.select("prefix", "size", "size_2").join(members, ["prefix", "size"]).join(second, ["prefix", "size_2"])
     ordered = (F.col("size") < F.col("size_2")) | (F.col("class") < F.col("class_2"))
     near = _bitmaps_allow(F.col("bits"), F.col("size"), F.col("bits_2"), F.col("size_2"), percent)
-    rest = expanded.where(ordered & (F.col("component") != F.col("component_2")) & near)
-    return links.union(_verified(rest.select(F.col("class").alias("a"), F.col("class_2").alias("b")), source, length, percent))
+    met = F.arrays_overlap("earlier", "earlier_2")
+    rest = expanded.where(ordered & (F.col("component") != F.col("component_2")) & ~met & near)
+    return rest.select(F.col("class").alias("a"), F.col("class_2").alias("b"))
 
 
 def document_components(spark: SparkSession, data_dir: str) -> DataFrame:
