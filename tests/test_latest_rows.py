@@ -6,6 +6,9 @@ import datetime as dt
 import os
 import tempfile
 
+from pyspark.sql import functions as F
+
+from workforge.functions.text import pack_texts, unpack_texts
 from workforge.operators.dedup import latest_rows
 from workforge.plans.warehouse import plan_warehouse
 from workforge.sources.landed import read_landed
@@ -37,6 +40,22 @@ def test_only_rows_of_crowded_keys_are_sorted_before_the_shuffle(spark):
     assert "WindowGroupLimit" in plan(10)
 
 
+def test_packed_texts_come_back_and_sort_like_their_columns(spark):
+    values = [None, "", " ", "a", "a\x00", "a\x01b", "\x02", "\x02\x05", "\x02\x04\x03", "\x00", "\x01", "é\n,"]  # made up, with the marks themselves
+    pairs = spark.createDataFrame([(a, b) for a in values for b in values], "a string, b string")
+    packed = pairs.withColumn("p", pack_texts(["a", "b"]))
+    back = packed.select(*unpack_texts(F.split("p", "\x01"), ["a", "b"])).collect()
+    assert sorted(back, key=repr) == sorted(pairs.collect(), key=repr)
+    in_order = [tuple(r)[:2] for r in packed.orderBy("p").collect()]
+    assert in_order == [tuple(r) for r in pairs.orderBy("a", "b").collect()]
+
+
+def test_rows_are_shuffled_with_their_texts_as_one(spark):
+    plan = latest_rows(_answers(spark), SURVEY)._jdf.queryExecution().executedPlan().toString()
+    shuffled = plan[plan.index("Exchange hashpartitioning") :]
+    assert "AS _texts" in shuffled and "_texts" in plan[: plan.index("Exchange hashpartitioning")]
+
+
 def test_a_clean_table_is_written_without_the_others(spark, data_root):
     wh = plan_warehouse(spark, read_landed(spark, os.path.join(data_root, "sf0.001")), tempfile.mkdtemp(prefix="wh-test-"))
     assert wh.silver["silver_survey"].count() > 0
