@@ -75,3 +75,10 @@ def test_profile_shows_a_column_that_turns_blank_and_new_codes(spark):
     assert found["job_level", 2, "a"] == (2, 0, 0.0, 1 / 3, 2, 1)
     assert found["job_level", 2, "b"] == (3, 1, 1 / 3, 1 / 5, 1, 1)
     assert found["location", 2, "b"] == (3, 3, 1.0, 1.0, 0, 0)
+
+
+def test_profile_compares_values_without_names(spark):
+    landed = {f.name: spark.createDataFrame([], f.landed_schema) for f in (EMPLOYEES, REQUISITIONS)}
+    plan = profile_deliveries(landed)._jdf.queryExecution().optimizedPlan().toString()
+    grouped = [line for line in plan.splitlines() if "Aggregate [" in line and "value#" in line]
+    assert grouped and not [line for line in grouped if "column_name#" in line or "dw_source_file#" in line]
