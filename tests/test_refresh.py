@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import os
 
 import pytest
@@ -89,6 +90,19 @@ def test_large_files_are_split_and_land_alike(spark, tmp_path, ending):
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
 
 
+def test_a_compressed_file_lands_under_its_own_name(spark, tmp_path):
+    text = ",".join(EMPLOYEES.columns) + "\n" + _line(EMPLOYEES, employee_id="E1", termination_reason="") + _line(EMPLOYEES, employee_id="E2")
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "hris_employees_1.csv.gz").write_bytes(gzip.compress(text.encode()))
+    (tmp_path / "in" / "hris_employees_2.csv").write_text(text)
+    expected = sorted((file, e, r) for file in ("hris_employees_1.csv", "hris_employees_2.csv") for e, r in (("E1", ""), ("E2", "None")))
+    seen = lambda df: sorted((r.dw_source_file, r.employee_id, str(r.termination_reason)) for r in df.collect())
+    assert seen(read_feed_files(spark, str(tmp_path / "in"), EMPLOYEES)) == expected
+    assert seen(read_feed_files(spark, str(tmp_path / "in"), EMPLOYEES, large=1)) == expected
+    land_incremental(spark, str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "progress"))
+    assert seen(read_landed_incremental(spark, str(tmp_path / "out"))["hris_employees"]) == expected
+
+
 def test_rows_with_a_wrong_number_of_fields_are_listed(spark, tmp_path):
     for feed in FEEDS:
         right = _line(feed, **{feed.key: "K1"})

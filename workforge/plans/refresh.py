@@ -37,7 +37,7 @@ def input_fingerprint(spark: SparkSession, landing_dir: str, cfg: WarehouseConfi
     files = (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", True)
-        .option("pathGlobFilter", "*.csv")
+        .option("pathGlobFilter", "*.csv{,.gz}")
         .load(landing_dir)
         .select(F.col("path"), F.col("length"), F.col("modificationTime").cast("long").alias("t"))
     )

@@ -9,7 +9,8 @@ folder (its modification time, as a UTC wall-clock ``dw_load_date``).
 
 A feed's files are those named ``<feed>_*.csv`` anywhere below the landing
 folder, so a file re-sent under the same name can sit in its own arrival
-folder.
+folder. A file may arrive compressed, as ``<feed>_*.csv.gz``; it is known by its
+name without ``.gz``.
 
 A row with more or fewer fields than the feed has columns lands like any
 other, as far as its fields go, and is kept whole in ``dw_malformed_row``;
@@ -34,6 +35,16 @@ MALFORMED = "dw_malformed_row"
 LARGE_FILE = 128 << 20
 
 
+def feed_files(feed: Feed) -> str:
+    """Pattern of the names of a feed's files."""
+    return f"{feed.name}_*.csv{{,.gz}}"
+
+
+def file_name() -> Column:
+    """Name of the file that a row was read from, without the ending of a compressed file."""
+    return F.regexp_replace("_metadata.file_name", r"\.gz\z", "")
+
+
 def csv_reader(spark: SparkSession, feed: Feed, multiline: bool = True):
     r = (
         spark.read.schema(T.StructType([*feed.text_schema.fields, T.StructField(MALFORMED, T.StringType())]))
@@ -44,7 +55,7 @@ def csv_reader(spark: SparkSession, feed: Feed, multiline: bool = True):
         .option("escape", '"')
         .option("nullValue", None)
         .option("recursiveFileLookup", True)
-        .option("pathGlobFilter", f"{feed.name}_*.csv")
+        .option("pathGlobFilter", feed_files(feed))
     )
     return r.option("multiLine", True) if multiline else r
 
@@ -60,12 +71,12 @@ def splittable_files(spark: SparkSession, landing_dir: str, feed: Feed, large: i
     """The feed's files that can be read in parts, and all others.
 
     Only files of more than ``large`` bytes are looked into; a smaller one is
-    no burden to a single task.
+    no burden to a single task. A compressed file is always read whole.
     """
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).option("pathGlobFilter", f"{feed.name}_*.csv").load(landing_dir)
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).option("pathGlobFilter", feed_files(feed)).load(landing_dir)
     files = {r.file_path: (r.path, r.length) for r in listing.select("path", "length", "_metadata.file_path").toLocalIterator()}
     named = {uri: re.sub(r"([\\{}\[\]*?])", r"\\\1", path) for uri, (path, _) in files.items()}
-    candidates = [uri for uri, (_, length) in files.items() if length > large]
+    candidates = [uri for uri, (_, length) in files.items() if length > large and not uri.endswith(".gz")]
     if not candidates:
         return [], list(named.values())
     lines = spark.read.option("lineSep", "\n").text([named[uri] for uri in candidates])
@@ -85,7 +96,7 @@ def stamp(spark: SparkSession, raw: DataFrame, feed: Feed) -> DataFrame:
         *feed.columns,
         MALFORMED,
         load_time(spark, F.col("_metadata.file_modification_time")).alias("dw_load_date"),
-        F.col("_metadata.file_name").alias("dw_source_file"),
+        file_name().alias("dw_source_file"),
     )
 
 

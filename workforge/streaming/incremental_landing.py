@@ -1,6 +1,6 @@
 """Land feed files as they arrive, each file exactly once, across stops and restarts.
 
-One streaming query per feed reads new ``<feed>_*.csv`` files from the
+One streaming query per feed reads new ``<feed>_*.csv`` files, compressed or not, from the
 incoming folder (oldest first) with the fixed all-text schema. Progress is
 kept in the query's checkpoint, so a restart resumes after the last
 committed micro-batch. Each micro-batch is written by ``foreachBatch`` to
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from workforge.operators.joins import sized_broadcast
 from workforge.session import join, list_names
-from workforge.sources.csv_landing import load_time
+from workforge.sources.csv_landing import feed_files, file_name, load_time
 from workforge.sources.schemas import FEEDS, Feed
 
 # Deliveries are broadcast to each batch while there are at most
@@ -73,14 +73,14 @@ def land_incremental(
             .option("enforceSchema", False)
             .option("escape", '"')
             .option("nullValue", None)
-            .option("pathGlobFilter", f"{feed.name}_*.csv")
+            .option("pathGlobFilter", feed_files(feed))
             .option("recursiveFileLookup", True)
             .option("maxFilesPerTrigger", max_files_per_trigger)
             .csv(incoming_dir)
             .select(
                 *feed.columns,
                 load_time(spark, F.col("_metadata.file_modification_time")).alias("dw_load_date"),
-                F.col("_metadata.file_name").alias("dw_source_file"),
+                file_name().alias("dw_source_file"),
                 F.col("_metadata.file_path").alias("_path"),
             )
         )
