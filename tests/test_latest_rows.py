@@ -9,6 +9,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from workforge.functions.text import pack_texts, unpack_texts
+from workforge.operators import dedup
 from workforge.operators.dedup import latest_rows
 from workforge.plans.warehouse import plan_warehouse
 from workforge.sources.landed import read_landed
@@ -56,6 +57,15 @@ def test_rows_are_shuffled_with_their_texts_as_one(spark):
     assert "AS _texts" in shuffled and "_texts" in plan[: plan.index("Exchange hashpartitioning")]
 
 
+def test_a_large_table_is_sorted_by_more_tasks(spark, monkeypatch):
+    answers = _answers(spark)
+    kept = sorted(latest_rows(answers, SURVEY).collect(), key=repr)
+    monkeypatch.setattr(dedup, "ROWS_PER_TASK", 4)
+    rows = latest_rows(answers, SURVEY)
+    assert rows.rdd.getNumPartitions() == 21  # of 81 rows
+    assert sorted(rows.collect(), key=repr) == kept
+
+
 def test_a_clean_table_is_written_without_the_others(spark, data_root):
     wh = plan_warehouse(spark, read_landed(spark, os.path.join(data_root, "sf0.001")), tempfile.mkdtemp(prefix="wh-test-"))
     assert wh.silver["silver_survey"].count() > 0

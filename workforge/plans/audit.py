@@ -77,7 +77,7 @@ def quarantined(landed: DataFrame, feed: Feed, max_rows: int, crowd: int = CROWD
     without_key = landed.where(key.isNull() | (key == "")).select(*cols, F.lit(None).cast("string").alias("record_key"), F.lit("blank_key").alias("reason"))
     few, many = split_crowded(landed, feed, crowd)
     reason = F.when(F.col("superseded"), F.lit("superseded")).otherwise(_kept_row_reason(feed))
-    out = without_key.unionByName(mark_superseded(few, feed).select(*cols, key.alias("record_key"), reason.alias("reason")).where("reason is not null"))
+    out = without_key.unionByName(mark_superseded(few, feed, landed.count()).select(*cols, key.alias("record_key"), reason.alias("reason")).where("reason is not null"))
     return out if many is None else out.unionByName(_quarantined_of_crowded(many, feed, max_rows))
 
 
