@@ -60,6 +60,15 @@ def test_views_show_only_published_versions(spark, tmp_path, monkeypatch):
     assert seen() == 2
 
 
+def test_a_refresh_writes_kept_rows_of_employees_only(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    _landing(tmp_path / "in", [("E1", "Sales"), ("E1", "Finance")])
+    wh, _ = refresh.refresh_warehouse(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    assert os.listdir(f"{wh.root}/latest") == ["latest_hris_employees"]
+    published = refresh.open_published(spark, str(tmp_path / "out"))
+    assert {f.name: published.latest_rows(f.name).count() for f in FEEDS} == {f.name: int(f is EMPLOYEES) for f in FEEDS}
+
+
 def test_quoted_line_breaks_and_headers(spark, tmp_path):
     head = ",".join(EMPLOYEES.columns) + "\n"
     (tmp_path / "hris_employees_1.csv").write_text(head + _line(EMPLOYEES, employee_id="E1", termination_reason="moved\naway"))

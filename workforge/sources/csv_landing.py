@@ -117,7 +117,7 @@ def land_feeds(spark: SparkSession, landing_dir: str, table_root: str) -> dict[s
     out = {}
     for feed in FEEDS:
         path = join(table_root, feed.name)
-        read_feed_files(spark, landing_dir, feed).write.mode("overwrite").parquet(path)
+        read_feed_files(spark, landing_dir, feed).write.mode("overwrite").option("compression", "zstd").parquet(path)
         out[feed.name] = spark.read.schema(feed.landed_schema).parquet(path)
     return out
 
